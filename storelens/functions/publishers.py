@@ -21,9 +21,12 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
 def load_patterns(publishers: DataFrame) -> list[str]:
-    """Distinct non-NULL patterns of a publisher table, size-checked."""
-    rows = (publishers.where(F.col("pattern").isNotNull())
-            .select("pattern").distinct().limit(MAX_PATTERNS + 1).collect())
+    """Distinct non-NULL patterns of a publisher table, size-checked.
+
+    At most ``MAX_PATTERNS + 1`` rows are fetched (a single scan stage, no
+    shuffle); a longer list is rejected instead of being truncated.
+    """
+    rows = publishers.where(F.col("pattern").isNotNull()).select("pattern").limit(MAX_PATTERNS + 1).collect()
     if len(rows) > MAX_PATTERNS:
         raise ValueError(f"publisher pattern table holds more than {MAX_PATTERNS} patterns")
     return sorted({r["pattern"].lower() for r in rows if r["pattern"] != ""})

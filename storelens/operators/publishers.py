@@ -41,11 +41,14 @@ def developer_portfolio(cat: DataFrame, patterns: list[str]) -> DataFrame:
 
 
 def value_offsets(df: DataFrame, value: str, by: Sequence[str], buckets: int = 1024,
-                  accuracy: int = 100_000) -> DataFrame:
+                  accuracy: int = 10_000) -> DataFrame:
     """Frequency table of non-NULL ``value`` per group with rank offsets.
 
     Columns: *by, v, c (rows with value v), b (rows with a smaller value),
     s (sum of smaller values), n (group rows) and t (group sum).
+
+    The cut points only need to be monotone, not exact: an approximate cut
+    changes bucket sizes, never the offsets.
     """
     by = list(by)
     freq = (df.where(F.col(value).isNotNull())

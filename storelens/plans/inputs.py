@@ -9,8 +9,19 @@ from storelens.sources.conform import archive_catalog, full_catalog, snapshot_ca
 from storelens.sources.tables import read_table
 
 
+_PATTERNS: dict[tuple[str, str], list[str]] = {}
+
+
 def publisher_patterns(spark: SparkSession, data_dir: str) -> list[str]:
-    return load_patterns(read_table(spark, data_dir, "major_publishers"))
+    """The publisher pattern list of a data folder, read once per Spark application.
+
+    The list is a small curated lookup; jobs of one application share it
+    instead of each running its own read.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PATTERNS:
+        _PATTERNS[key] = load_patterns(read_table(spark, data_dir, "major_publishers"))
+    return list(_PATTERNS[key])
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:

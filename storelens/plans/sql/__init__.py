@@ -21,9 +21,14 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "catalog.sql")
 
 
-def reference_sql(name: str) -> str:
-    """Full statement for job ``name``: shared catalog expressions, then the job's own."""
-    body = _text(name).strip().rstrip(";")
+def with_catalog(body: str) -> str:
+    """``body`` (a SELECT, or further expressions then a SELECT) after the shared catalog expressions."""
+    body = body.strip().rstrip(";")
     common = _text("catalog").strip().rstrip(";")
     joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
     return f"WITH {common}{joiner}{body}"
+
+
+def reference_sql(name: str) -> str:
+    """Full statement for job ``name``: shared catalog expressions, then the job's own."""
+    return with_catalog(_text(name))

@@ -99,3 +99,13 @@ def test_null_profile_matches_pandas(spark, folder):
         assert got[c][0] == pytest.approx(pct)
         band = "0" if pct == 0 else "<10" if pct < 10 else "<50" if pct < 50 else ">=50"
         assert got[c][1] == band
+
+
+def test_appended_country_rows_get_new_unique_ids(spark, folder):
+    from storelens.plans import collection
+    out = collection.country_stats_append(spark, folder)
+    stored = spark.read.parquet(f"{folder}/country_stats.parquet")
+    ids = [r.id for r in out.select("id").collect()]
+    assert len(ids) == len(set(ids))
+    kept = out.join(stored.select("id", "app_id", "country", "scrape_date"), ["id", "app_id", "country", "scrape_date"])
+    assert kept.count() == stored.count()

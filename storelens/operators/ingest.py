@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import signal_key, task_key
+from storelens.session import cut_lineage
 from storelens.sources.schemas import (
     COUNTRY_STATS_COLUMNS, CRAWL_QUEUE_COLUMNS, SIGHTINGS, STORE_LISTING_COLUMNS,
 )
@@ -249,23 +250,33 @@ def coverage_gaps(grid: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def ordered_positions(df: DataFrame, order: list[Column], name: str = "position",
-                      partitions: int | None = None) -> DataFrame:
-    """1-based position of every row in ``order``, computed without a single-task window.
-
-    Rows are range-partitioned on the order, counted per partition, and each
-    row's position is its partition's offset plus its rank inside the
-    partition. Only the per-partition counts meet in one place.
+                      partitions: int | None = None, within: list[str] | None = None) -> DataFrame:
+    """1-based position of every row in ``order`` (per ``within`` group), without a single-task window.
+
+    Rows are range-partitioned on the order and written once to the
+    session's checkpoint folder, so the per-partition counts and the
+    positions read the same partitioning. Each row's position is its
+    partition's offset plus its rank inside the partition. Only the
+    per-partition counts (and the per-group starts) meet in one place.
+    With ``within``, the groups lead the order and each group's first
+    global position is subtracted.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    full_order = [F.col(c).asc_nulls_first() for c in (within or [])] + list(order)
+    ranged = cut_lineage(df.repartitionByRange(n, *full_order)).withColumn("_pid", F.spark_partition_id())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pc"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_pc").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy("_pid").orderBy(*order)
-    return (ranged.join(F.broadcast(offsets), "_pid")
-                  .withColumn(name, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
-                  .drop("_pid", "_off"))
+    inside = Window.partitionBy("_pid").orderBy(*full_order)
+    out = (ranged.join(F.broadcast(offsets), "_pid")
+                 .withColumn(name, (F.col("_off") + F.row_number().over(inside)).cast("bigint"))
+                 .drop("_pid", "_off"))
+    if within:
+        starts = out.groupBy(*within).agg(F.min(name).alias("_start"))
+        out = out.join(starts, within, "left").withColumn(
+            name, (F.col(name) - F.col("_start") + 1).cast("bigint")).drop("_start")
+    return out
 
 
 def pending_apps(queue: DataFrame, limit: int = 0) -> DataFrame:

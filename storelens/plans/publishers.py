@@ -9,6 +9,7 @@ from storelens.functions.columns import band, log10p1, pearson
 from storelens.functions.publishers import is_major
 from storelens.operators import distributions as dist
 from storelens.operators import publishers as ops
+from storelens.operators.ingest import ordered_positions
 from storelens.plans import inputs
 
 GROUP = ["snapshot", "scope"]
@@ -128,6 +129,12 @@ def portfolio_quality_correlation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def publisher_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated developers with installs split into giants, multi-app and solo publishers.
+
+    Segments are few and can each hold most developers, so ranks within a
+    segment come from a range-partitioned ordering, not one window task per
+    segment.
+    """
     patterns = inputs.publisher_patterns(spark, data_dir)
     dev = portfolios(spark, data_dir).where(
         (F.col("snapshot") == "snapshot") & (F.col("scope") == "all")
@@ -135,9 +142,10 @@ def publisher_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = (F.when(is_major("developer", patterns, "word"), F.lit("giant"))
            .when(F.col("app_count") > 1, F.lit("multi_app")).otherwise(F.lit("solo")))
     dev = dev.withColumn("segment", seg)
-    w = Window.partitionBy("segment").orderBy(F.col("total_installs").desc(), F.col("developer_id"))
-    return dev.select("developer_id", "developer", "segment", "app_count", "total_installs",
-                      "avg_score", F.row_number().over(w).cast("int").alias("seg_rank"))
+    ranked = ordered_positions(dev, [F.col("total_installs").desc(), F.col("developer_id")], "seg_rank",
+                               within=["segment"])
+    return ranked.select("developer_id", "developer", "segment", "app_count", "total_installs",
+                         "avg_score", F.col("seg_rank").cast("int").alias("seg_rank"))
 
 
 def portfolio_size_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:

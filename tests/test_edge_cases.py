@@ -161,3 +161,12 @@ def test_ordered_positions_matches_row_number(spark):
     df = spark.range(0, 500).select((F.col("id") * 7919 % 500).alias("k"), F.col("id"))
     got = ingest.ordered_positions(df, [F.col("k").desc(), F.col("id")], partitions=7)
     assert sorted((r.k, r.position) for r in got.collect()) == [(k, 500 - k) for k in range(500)]
+
+
+def test_ordered_positions_within_groups(spark):
+    df = spark.range(0, 300).select((F.col("id") % 3).cast("string").alias("g"), F.col("id"))
+    got = ingest.ordered_positions(df, [F.col("id").desc()], "pos", partitions=5, within=["g"])
+    rows = {(r.g, r.id): r.pos for r in got.collect()}
+    for g in "012":
+        ids = sorted((i for i in range(300) if str(i % 3) == g), reverse=True)
+        assert [rows[(g, i)] for i in ids] == list(range(1, 101))

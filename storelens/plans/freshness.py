@@ -68,3 +68,20 @@ def freshness_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return out.select("tier", "tier_order", n.alias("n"), "avg_score", "avg_ratings", "median_installs",
                       F.when(n > 0, 100.0 * F.col("_disc") / n).alias("pct_discovered"))
+
+
+CADENCE_WINDOWS = (30, 90, 365)
+
+
+def genre_update_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How actively each snapshot genre is maintained.
+
+    Per genre (non-NULL), over apps with a known update time: n, the median
+    days since the update (relative to the newest update of the catalog)
+    and the percent of apps updated within 30, 90 and 365 days of it.
+    """
+    rows = days_before_newest(inputs.snapshot(spark, data_dir)).where(F.col("genre").isNotNull())
+    within = [(100.0 * F.avg((F.col("days") <= d).cast("double"))).alias(f"pct_within_{d}")
+              for d in CADENCE_WINDOWS]
+    return rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n"),
+                                     F.median("days").alias("median_days"), *within)

@@ -10,10 +10,12 @@ reading.
 
 from __future__ import annotations
 
-import time
+import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "storelens.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -68,8 +70,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_version() -> str:
-    """A fresh, sortable version label for one write."""
-    return f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:10]}"
+    """A fresh version label for one write; labels sort by creation time (microseconds)."""
+    now = datetime.datetime.now(datetime.timezone.utc)
+    return f"v{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:10]}"
 
 
 def table_path(spark: SparkSession, name: str, version: str | None = None) -> str:
@@ -92,6 +95,30 @@ def store(df: DataFrame, name: str, version: str | None = None,
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame, path: str, refresh: bool = False) -> DataFrame:
+    """Reuse the stored result at ``path``, or compute ``df`` and store it there.
+
+    Results live in version folders (``path/version=<label>``). Without
+    ``refresh`` the newest stored version is returned when one exists;
+    otherwise ``df`` is written as a new version and read back. Older
+    versions are left in place, so a reader of an earlier version is never
+    disturbed.
+    """
+    spark = df.sparkSession
+    if not refresh:
+        try:
+            stored = spark.read.parquet(path)
+        except AnalysisException:
+            stored = None
+        if stored is not None and "version" in stored.columns:
+            newest = stored.agg(F.max("version")).first()[0]
+            if newest is not None:
+                return stored.where(F.col("version") == newest).drop("version")
+    label = new_version()
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={label}")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={label}")
+
+
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """A new checkpoint folder for a run of ``name`` (for example a stream)."""
     return f"{checkpoint_root(spark)}/storelens/{name}/{new_version()}"

@@ -170,3 +170,17 @@ def test_ordered_positions_within_groups(spark):
     for g in "012":
         ids = sorted((i for i in range(300) if str(i % 3) == g), reverse=True)
         assert [rows[(g, i)] for i in ids] == list(range(1, 101))
+
+
+def test_materialize_reuses_until_refresh(spark):
+    import tempfile
+
+    from storelens.session import materialize
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/result"
+    first = materialize(spark.range(3), path)
+    assert sorted(r.id for r in first.collect()) == [0, 1, 2]
+    reused = materialize(spark.range(10), path)
+    assert reused.count() == 3
+    refreshed = materialize(spark.range(5), path, refresh=True)
+    assert refreshed.count() == 5 and materialize(spark.range(1), path).count() == 5

@@ -12,6 +12,10 @@ from storelens.plans.sql import with_catalog
 from tests.compare import duck
 
 
+EXACT_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
+
+
 @pytest.fixture(scope="module")
 def folder(data_root):
     return f"{data_root}/sf0.01"
@@ -109,3 +113,29 @@ def test_appended_country_rows_get_new_unique_ids(spark, folder):
     assert len(ids) == len(set(ids))
     kept = out.join(stored.select("id", "app_id", "country", "scrape_date"), ["id", "app_id", "country", "scrape_date"])
     assert kept.count() == stored.count()
+
+
+def test_archive_export_round_trip(spark, folder):
+    from pyspark.sql import functions as F
+
+    from storelens.sources.exports import ARCHIVE_EXPORT_COLUMNS, read_archive_export
+
+    landed = spark.read.parquet(f"{folder}/archive_listings.parquet")
+    export = landed.select(*[F.col(dst).alias(src) for src, dst in ARCHIVE_EXPORT_COLUMNS.items()])
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive_csv"
+    export.write.options(**EXACT_CSV).csv(path)
+    back = read_archive_export(spark, path)
+    assert back.columns == landed.columns
+    # An empty text field cannot be told from a missing one in CSV; both read as NULL.
+    expected = [tuple(None if v == "" else v for v in row) for row in landed.collect()]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_snapshot_export_round_trip(spark, folder):
+    from storelens.sources.exports import read_snapshot_export
+
+    landed = spark.read.parquet(f"{folder}/store_listings.parquet")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/apps_csv"
+    landed.write.options(**EXACT_CSV, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+    back = read_snapshot_export(spark, path, "store_listings")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, landed.collect()), key=repr)

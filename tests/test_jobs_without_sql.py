@@ -9,7 +9,7 @@ import pytest
 
 from storelens.plans import catalog, ratings
 from storelens.plans.sql import with_catalog
-from tests.compare import duck
+from tests.compare import duck, norm
 
 
 EXACT_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -127,8 +127,8 @@ def test_archive_export_round_trip(spark, folder):
     back = read_archive_export(spark, path)
     assert back.columns == landed.columns
     # An empty text field cannot be told from a missing one in CSV; both read as NULL.
-    expected = [tuple(None if v == "" else v for v in row) for row in landed.collect()]
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(expected, key=repr)
+    expected = [norm(tuple(None if v == "" else v for v in row)) for row in landed.collect()]
+    assert sorted((norm(tuple(r)) for r in back.collect()), key=repr) == sorted(expected, key=repr)
 
 
 def test_snapshot_export_round_trip(spark, folder):

@@ -292,12 +292,19 @@ def pending_apps(queue: DataFrame, limit: int = 0) -> DataFrame:
 
 # ---------------------------------------------------------------- detail payloads
 
-_PAYLOAD_SCHEMA = (
-    "title string, installs string, minInstalls bigint, maxInstalls bigint, realInstalls bigint, "
-    "score double, ratings bigint, reviews bigint, price double, free boolean, currency string, "
-    "developer string, developerId string, genre string, genreId string, contentRating string, "
-    "adSupported boolean, containsAds boolean, offersIAP boolean, inAppPurchases boolean, "
-    "updated bigint, version string, histogram array<bigint>, description string")
+# Payload keys and the JSON type each must have: string, integer, number, boolean or int_array.
+PAYLOAD_FIELDS = [
+    ("title", "title", "string"), ("installs", "installs", "string"),
+    ("min_installs", "minInstalls", "integer"), ("max_installs", "maxInstalls", "integer"),
+    ("score", "score", "number"), ("ratings", "ratings", "integer"), ("reviews", "reviews", "integer"),
+    ("price", "price", "number"), ("free", "free", "boolean"), ("currency", "currency", "string"),
+    ("developer", "developer", "string"), ("developer_id", "developerId", "string"),
+    ("genre", "genre", "string"), ("genre_id", "genreId", "string"),
+    ("content_rating", "contentRating", "string"), ("ad_supported", "adSupported", "boolean"),
+    ("contains_ads", "containsAds", "boolean"), ("in_app_purchases", "inAppPurchases", "boolean"),
+    ("updated", "updated", "integer"), ("version", "version", "string"),
+    ("histogram", "histogram", "int_array"), ("description", "description", "string"),
+]
 
 NORMALIZED_COLUMNS = ["seq", "app_id", "country", "fetched_at", "title", "installs", "min_installs",
                       "max_installs", "score", "ratings", "reviews", "price", "free", "currency",
@@ -305,49 +312,59 @@ NORMALIZED_COLUMNS = ["seq", "app_id", "country", "fetched_at", "title", "instal
                       "ad_supported", "contains_ads", "in_app_purchases", "updated", "version",
                       "histogram"]
 
+_INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
+_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\([0-9]+,[0-9]+\))$"
+
+
+def json_field(doc: Column, key: str, kind: str) -> Column:
+    """Typed value of ``key`` in a parsed JSON document; NULL when absent, null or of another type."""
+    path = f"$.{key}"
+    kind_of = F.schema_of_variant(F.variant_get(doc, path, "variant"))
+    if kind == "string":
+        return F.when(kind_of == "STRING", F.try_variant_get(doc, path, "string"))
+    if kind == "integer":
+        return F.when(kind_of.rlike(_INTEGER_TYPES), F.try_variant_get(doc, path, "bigint"))
+    if kind == "number":
+        return F.when(kind_of.rlike(_NUMBER_TYPES), F.try_variant_get(doc, path, "double"))
+    if kind == "boolean":
+        return F.when(kind_of == "BOOLEAN", F.try_variant_get(doc, path, "boolean"))
+    if kind == "int_array":
+        return F.when(kind_of.rlike(r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|VOID)>$"),
+                      F.try_variant_get(doc, path, "array<bigint>"))
+    raise ValueError(f"unknown JSON kind {kind!r}")
+
+
+def json_has(doc: Column, key: str) -> Column:
+    """True when ``key`` is present in the document, even with an explicit null."""
+    return F.variant_get(doc, f"$.{key}", "variant").isNotNull()
+
 
 def normalize_payloads(raw: DataFrame, keep_description: bool = False) -> DataFrame:
     """Typed listing columns from landed JSON payloads; one row per distinct seq with a payload.
 
-    An absent key and an explicit null are told apart through the payload's
-    key list: an absent ``maxInstalls`` takes ``realInstalls``, an absent
-    ``inAppPurchases`` takes ``offersIAP``, an absent ``containsAds`` is false.
+    Each value must have its field's JSON type, else it is NULL. An absent
+    key and an explicit null are told apart: an absent ``maxInstalls``
+    takes ``realInstalls``, an absent ``inAppPurchases`` takes ``offersIAP``,
+    an absent ``containsAds`` is false.
     """
     landed = raw.where(F.col("payload").isNotNull()).dropDuplicates(["seq"])
-    p = F.from_json("payload", _PAYLOAD_SCHEMA)
-    parsed = landed.select("seq", "app_id", "country", "fetched_at", p.alias("p"),
-                           F.json_object_keys("payload").alias("_keys"))
-
-    def has(key: str) -> Column:
-        return F.coalesce(F.array_contains(F.col("_keys"), key), F.lit(False))
-
-    cols = [
-        "seq", "app_id", "country", "fetched_at",
-        F.col("p.title").alias("title"), F.col("p.installs").alias("installs"),
-        F.col("p.minInstalls").alias("min_installs"),
-        F.when(has("maxInstalls"), F.col("p.maxInstalls")).otherwise(F.col("p.realInstalls")).alias("max_installs"),
-        F.col("p.score").alias("score"), F.col("p.ratings").alias("ratings"),
-        F.col("p.reviews").alias("reviews"), F.col("p.price").alias("price"),
-        F.col("p.free").alias("free"), F.col("p.currency").alias("currency"),
-        F.col("p.developer").alias("developer"), F.col("p.developerId").alias("developer_id"),
-        F.col("p.genre").alias("genre"), F.col("p.genreId").alias("genre_id"),
-        F.col("p.contentRating").alias("content_rating"),
-        F.col("p.adSupported").alias("ad_supported"),
-        F.when(has("containsAds"), F.col("p.containsAds")).otherwise(F.lit(False)).alias("contains_ads"),
-        F.when(has("inAppPurchases"), F.col("p.inAppPurchases")).otherwise(F.col("p.offersIAP")).alias("in_app_purchases"),
-        F.col("p.updated").alias("updated"), F.col("p.version").alias("version"),
-        F.col("p.histogram").alias("histogram"),
-    ]
-    if keep_description:
-        cols.append(F.col("p.description").alias("description"))
-    return parsed.select(*cols)
+    parsed = landed.select("seq", "app_id", "country", "fetched_at", F.try_parse_json("payload").alias("_doc"))
+    doc = F.col("_doc")
+    typed = {name: json_field(doc, key, kind) for name, key, kind in PAYLOAD_FIELDS}
+    typed["max_installs"] = F.when(json_has(doc, "maxInstalls"), typed["max_installs"]) \
+        .otherwise(json_field(doc, "realInstalls", "integer"))
+    typed["contains_ads"] = F.when(json_has(doc, "containsAds"), typed["contains_ads"]).otherwise(F.lit(False))
+    typed["in_app_purchases"] = F.when(json_has(doc, "inAppPurchases"), typed["in_app_purchases"]) \
+        .otherwise(json_field(doc, "offersIAP", "boolean"))
+    names = NORMALIZED_COLUMNS[4:] + (["description"] if keep_description else [])
+    return parsed.select("seq", "app_id", "country", "fetched_at", *[typed[n].alias(n) for n in names])
 
 
 def admit_by_installs(raw: DataFrame, min_installs: int = 100_000) -> DataFrame:
     """Per app, from its latest primary ('us') fetch: 'done', 'skipped_low_installs' or 'failed'."""
     us = raw.where(F.col("country") == "us")
     latest = us.groupBy("app_id").agg(_last_by(F.col("seq"), ["seq", "payload", "error", "fetched_at"]).alias("_r"))
-    inst = F.coalesce(F.get_json_object("_r.payload", "$.minInstalls").try_cast("bigint"), F.lit(0))
+    inst = F.coalesce(json_field(F.try_parse_json("_r.payload"), "minInstalls", "integer"), F.lit(0))
     ok = F.col("_r.payload").isNotNull()
     status = (F.when(~ok, F.lit("failed")).when(inst < min_installs, F.lit("skipped_low_installs"))
               .otherwise(F.lit("done")))

@@ -184,3 +184,14 @@ def test_materialize_reuses_until_refresh(spark):
     assert reused.count() == 3
     refreshed = materialize(spark.range(5), path, refresh=True)
     assert refreshed.count() == 5 and materialize(spark.range(1), path).count() == 5
+
+
+def test_wrong_json_types_become_null(spark):
+    ts = dt.datetime(2026, 1, 5)
+    # Made-up payload with a value of the wrong JSON type in every field kind.
+    payload = ('{"title": 123, "minInstalls": "1,000", "score": "4.5", "free": "yes", '
+               '"histogram": [1, "x"], "developer": " Pad Studio ", "ratings": 12.0, "price": 2}')
+    raw = spark.createDataFrame([("com.a.b", "us", payload, None, ts, 1)], DETAIL_PAYLOADS)
+    row = ingest.normalize_payloads(raw).first()
+    assert (row.title, row.min_installs, row.score, row.free, row.histogram) == (None, None, None, None, None)
+    assert (row.developer, row.price) == (" Pad Studio ", 2.0)

@@ -142,7 +142,7 @@ def task_key() -> Column:
 
 
 def scaled_by_group(c: str | Column, *partition: str) -> Column:
-    """Min-max scaling over the rows of a group: (v - min) / (max - min), 0 when constant.
+    """Min-max scaling over the rows of a group: (v - min) / (max - min), 0 when constant, NULL stays NULL.
 
     Meant for aggregated rows (genres, developers of one list); the window has
     one partition per group.
@@ -150,7 +150,8 @@ def scaled_by_group(c: str | Column, *partition: str) -> Column:
     c = col(c)
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
     lo, hi = F.min(c).over(w), F.max(c).over(w)
-    return F.when(hi == lo, F.lit(0.0)).otherwise((c - lo) / (hi - lo))
+    return F.when(c.isNull(), F.lit(None).cast("double")) \
+        .when(hi == lo, F.lit(0.0)).otherwise((c - lo) / (hi - lo))
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:

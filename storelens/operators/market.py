@@ -124,10 +124,10 @@ def opportunity_score(stats: DataFrame, min_apps: int = 20, k: int | None = 10,
     """
     rows = stats.where(F.col("app_count") >= min_apps)
     scaled = (rows
-              .withColumn("low_competition", 1.0 - _mm(F.log10(F.col("app_count").cast("double"))))
-              .withColumn("demand", _mm(F.log10(F.greatest(F.col("median_installs"), F.lit(1.0)))))
-              .withColumn("low_monopoly", 1.0 - _mm(F.col(concentration)))
-              .withColumn("quality_bar", _mm(F.col("avg_score"))))
+              .withColumn("low_competition", 1.0 - scaled_by_group(F.log10(F.col("app_count").cast("double"))))
+              .withColumn("demand", scaled_by_group(F.log10(F.greatest(F.col("median_installs"), F.lit(1.0)))))
+              .withColumn("low_monopoly", 1.0 - scaled_by_group(F.col(concentration)))
+              .withColumn("quality_bar", scaled_by_group(F.col("avg_score"))))
     scored = scaled.withColumn("opportunity_score", 100.0 * (
         0.35 * F.col("low_competition") + 0.30 * F.col("demand")
         + 0.20 * F.col("low_monopoly") + 0.15 * (1.0 - F.col("quality_bar"))))
@@ -138,13 +138,6 @@ def opportunity_score(stats: DataFrame, min_apps: int = 20, k: int | None = 10,
     return ranked
 
 
-def _mm(c):
-    w = Window.partitionBy()
-    lo, hi = F.min(c).over(w), F.max(c).over(w)
-    return F.when(c.isNull(), F.lit(None).cast("double")) \
-        .when(hi == lo, F.lit(0.0)).otherwise((c - lo) / (hi - lo))
-
-
 def category_supply_demand(cat: DataFrame, k: int = 20) -> DataFrame:
     per = (cat.where(F.col("genre").isNotNull()).groupBy("snapshot", "genre").agg(
         F.count(F.lit(1)).cast("double").alias("app_count"),

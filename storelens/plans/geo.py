@@ -85,11 +85,22 @@ def keyword_competition(spark: SparkSession, data_dir: str, k: int = 25, quiet:
 
 
 def keyword_discovery(spark: SparkSession, data_dir: str, min_rows: int = 5, k: int = 20) -> DataFrame:
+    """Apps found per search keyword, weighting repeat sightings.
+
+    Sightings are first counted per (keyword, app), so the join to the
+    listings carries one row per pair however often a popular app is seen;
+    the median and mean then weight each app by its sighting count.
+    """
     listings = inputs.table(spark, data_dir, "store_listings").select("app_id", "min_installs", "score")
-    joined = _search_signals(spark, data_dir).select("keyword", "app_id").join(listings, "app_id", "inner")
-    per = joined.groupBy("keyword").agg(F.count(F.lit(1)).alias("n_rows"),
-                                        F.median("min_installs").alias("median_installs"),
-                                        F.avg("score").alias("avg_score")).where(F.col("n_rows") >= min_rows)
+    pairs = _search_signals(spark, data_dir).groupBy("keyword", "app_id").agg(F.count(F.lit(1)).alias("_c"))
+    joined = pairs.join(listings, "app_id", "inner")
+    scored = F.col("score").isNotNull()
+    per = joined.groupBy("keyword").agg(
+        F.sum("_c").alias("n_rows"),
+        F.percentile(F.col("min_installs"), 0.5, F.col("_c")).alias("median_installs"),
+        F.try_divide(F.sum(F.when(scored, F.col("score") * F.col("_c"))),
+                     F.sum(F.when(scored, F.col("_c")))).alias("avg_score"))
+    per = per.where(F.col("n_rows") >= min_rows)
     w = Window.orderBy(F.col("median_installs").desc_nulls_last(), F.col("keyword"))
     return per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
@@ -127,10 +138,17 @@ def signal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres over-represented in a country's signals relative to their global share.
+
+    Signals are counted per (app, country) before the join to the listings,
+    so an app seen very often adds one joined row per country, not one per
+    sighting.
+    """
     listings = inputs.table(spark, data_dir, "store_listings").where(F.col("genre").isNotNull()) \
         .select("app_id", "genre")
-    joined = _signals(spark, data_dir).select("app_id", "country").join(listings, "app_id", "inner")
-    per = joined.groupBy("country", "genre").agg(F.count(F.lit(1)).alias("n"))
+    per_app = _signals(spark, data_dir).groupBy("app_id", "country").agg(F.count(F.lit(1)).alias("_c"))
+    joined = per_app.join(listings, "app_id", "inner")
+    per = joined.groupBy("country", "genre").agg(F.sum("_c").alias("n"))
     country_rows = F.sum("n").over(Window.partitionBy("country"))
     genre_rows = F.sum("n").over(Window.partitionBy("genre"))
     all_rows = F.sum("n").over(Window.partitionBy())

@@ -36,7 +36,9 @@ def equal_width_histogram(df: DataFrame, value: str | Column, bins: int,
     bounds = rows.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     raw_bin = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1
-    binned = (rows.join(bounds, keys)
+    # One bounds row per group (a handful of groups, or one): always a broadcast,
+    # never a shuffle that would send every row of a group to one task.
+    binned = (rows.join(F.broadcast(bounds), keys)
                   .withColumn("bin", F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
                               .otherwise(F.least(raw_bin, F.lit(bins))).cast("int")))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))

@@ -69,7 +69,8 @@ def value_offsets(df: DataFrame, value: str, by: Sequence[str], buckets: int = 1
         F.sum("_bc").over(whole).alias("n"),
         F.sum("_bs").over(whole).alias("t"))
     inside = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    out = keyed.join(per_bucket, keys).select(
+    # At most ``buckets`` offset rows per group: bounded, so broadcast.
+    out = keyed.join(F.broadcast(per_bucket), keys).select(
         *by, "v", "c",
         (F.col("_off_c") + F.coalesce(F.sum("c").over(inside), F.lit(0))).alias("b"),
         (F.col("_off_s") + F.coalesce(F.sum(F.col("v") * F.col("c")).over(inside), F.lit(0))).alias("s"),
@@ -78,10 +79,10 @@ def value_offsets(df: DataFrame, value: str, by: Sequence[str], buckets: int = 1
 
 
 def _attach(freq: DataFrame, cuts: DataFrame, by: list[str]) -> DataFrame:
-    """Join the per-group cut points (one row per group) to the frequency rows."""
+    """Join the per-group cut points (one row per group, so broadcast) to the frequency rows."""
     if by:
-        return freq.join(cuts, by)
-    return freq.withColumn("_g", F.lit(0)).join(cuts.withColumn("_g", F.lit(0)), "_g").drop("_g")
+        return freq.join(F.broadcast(cuts), by)
+    return freq.withColumn("_g", F.lit(0)).join(F.broadcast(cuts.withColumn("_g", F.lit(0))), "_g").drop("_g")
 
 
 def gini(offsets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -378,9 +378,12 @@ def _histogram_text(c: Column) -> Column:
     return F.when(c.isNotNull(), F.concat(F.lit("["), F.array_join(c.cast("array<string>"), ", "), F.lit("]")))
 
 
-def listing_batch(raw: DataFrame, admission: DataFrame) -> DataFrame:
-    """Normalized rows of the primary fetch used for each admitted ('done') app."""
-    norm = normalize_payloads(raw, keep_description=True)
+def listing_batch(raw: DataFrame, admission: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
+    """Normalized rows of the primary fetch used for each admitted ('done') app.
+
+    ``normalized`` may pass already parsed payloads (with description) to avoid a second parse.
+    """
+    norm = normalized if normalized is not None else normalize_payloads(raw, keep_description=True)
     done = admission.where(F.col("status") == "done").select("app_id", "seq")
     return norm.join(done, ["app_id", "seq"], "inner")
 
@@ -418,9 +421,9 @@ def upsert_listings(listings: DataFrame, batch: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def country_batch(raw: DataFrame, admission: DataFrame) -> DataFrame:
+def country_batch(raw: DataFrame, admission: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
     """Normalized rows of every country for admitted apps (failed fetches have no payload)."""
-    norm = normalize_payloads(raw)
+    norm = normalized if normalized is not None else normalize_payloads(raw)
     done = admission.where(F.col("status") == "done").select("app_id")
     return norm.join(done, "app_id", "left_semi")
 

@@ -125,10 +125,11 @@ def discovery_run(spark: SparkSession, data_dir: str, limit: int = 200, hits: in
                      .groupBy("task_key").agg(F.max_by("search_id", F.struct("fetched_at", "search_id"))
                                               .alias("search_id")))
     used_searches = searches.join(latest_search.select("search_id"), "search_id", "left_semi")
-    chart_rows = ops.extract_chart_signals(used_pages, limit)
-    search_rows = ops.extract_search_signals(used_searches, hits)
-    id_base = _max_id(inputs.table(spark, data_dir, "sightings"), "sighting_id")
     version = new_version()
+    # Extract once; the sightings batch and the target outcomes both read the stored rows.
+    chart_rows = store(ops.extract_chart_signals(used_pages, limit), "discovery_run/chart_rows", version)
+    search_rows = store(ops.extract_search_signals(used_searches, hits), "discovery_run/search_rows", version)
+    id_base = _max_id(inputs.table(spark, data_dir, "sightings"), "sighting_id")
     run_rows = (chart_rows.withColumn("source", F.lit("chart_page"))
                 .unionByName(search_rows.withColumn("source", F.lit("search")), allowMissingColumns=True))
     batch = store(ops.as_sightings(run_rows, None, id_base), "discovery_run/sightings_batch", version)
@@ -184,13 +185,16 @@ def detail_ingest(spark: SparkSession, data_dir: str, min_installs: int = 100_00
     the stored next listings.
     """
     raw = inputs.table(spark, data_dir, "detail_payloads")
-    admission = store(ops.admit_by_installs(raw, min_installs), "detail_ingest/admission")
     version = new_version()
+    admission = store(ops.admit_by_installs(raw, min_installs), "detail_ingest/admission", version)
+    # Parse every payload once; listings and country measures both read the stored rows.
+    parsed = store(ops.normalize_payloads(raw, keep_description=True), "detail_ingest/normalized", version)
     listings = store(ops.upsert_listings(inputs.table(spark, data_dir, "store_listings"),
-                                         ops.listing_batch(raw, admission)),
+                                         ops.listing_batch(raw, admission, parsed)),
                      "detail_ingest/store_listings", version)
     stats = inputs.table(spark, data_dir, "country_stats")
-    store(ops.append_country_stats(stats, ops.country_batch(raw, admission), _max_id(stats, "id")),
+    store(ops.append_country_stats(stats, ops.country_batch(raw, admission, parsed.drop("description")),
+                                   _max_id(stats, "id")),
           "detail_ingest/country_stats", version)
     store(ops.apply_status_updates(inputs.table(spark, data_dir, "crawl_queue"), admission),
           "detail_ingest/crawl_queue", version)

@@ -183,3 +183,18 @@ def content_rating_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(level.alias("level"), "content_rating",
                       F.when(F.col("_gg") == 1, F.lit(None).cast("string")).otherwise(F.col("genre")).alias("genre"),
                       "n", "avg_score", "mean_installs", (100.0 * F.col("n") / rating_rows).alias("pct_of_rating"))
+
+
+def discovery_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Distinct signals per UTC discovery day and source, with a trailing calendar-day mean.
+
+    rolling_mean is the sum over the ``days`` calendar days ending on the row's
+    day divided by ``days`` (days without signals count as 0). The window runs
+    over aggregated day rows, partitioned by source.
+    """
+    per_day = (_signals(spark, data_dir)
+               .groupBy("source", F.to_date("discovered_at").alias("day"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    day_number = F.unix_date("day")
+    w = Window.partitionBy("source").orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return per_day.select("source", "day", "n", (F.sum("n").over(w) / float(days)).alias("rolling_mean"))

@@ -3,7 +3,7 @@
 Quantiles are exact (``percentile``, linear interpolation between closest
 ranks) unless the operator says approximate. Exact percentiles keep a
 value -> count map per group, which is small for install floors and scores;
-for columns with many distinct values, use ``approx_quartiles``.
+for columns with many distinct values, use ``approx_quantiles``.
 """
 
 from __future__ import annotations

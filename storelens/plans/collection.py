@@ -36,33 +36,40 @@ def _attempt_rows(outcomes: DataFrame, id_base: int) -> DataFrame:
 
 
 def signal_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct discovery signals: one row per signal key, from its earliest sighting."""
     return ops.dedupe_signals(inputs.table(spark, data_dir, "sightings")).select(*SIGNAL_OUT)
 
 
 def queue_discovery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The app queue after applying every sighting: new apps pending, every sighting counted."""
     return ops.merge_discovery_counts(inputs.table(spark, data_dir, "crawl_queue"),
                                       inputs.table(spark, data_dir, "sightings"))
 
 
 def task_outcome_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest outcome per crawl target from the task attempt log."""
     return ops.latest_task_outcomes(inputs.table(spark, data_dir, "task_attempts"))
 
 
 def keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's ordered search keyword list, built from the seed term lists."""
     return ops.expand_keywords(inputs.table(spark, data_dir, "search_terms"))
 
 
 def open_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected crawl targets whose latest outcome is missing or not successful."""
     grid = ops.coverage_grid(ops.expand_keywords(inputs.table(spark, data_dir, "search_terms")))
     outcomes = ops.latest_task_outcomes(inputs.table(spark, data_dir, "task_attempts"))
     return ops.coverage_gaps(grid, outcomes)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart support: every expected crawl target still without a successful latest outcome."""
     return open_targets(spark, data_dir)
 
 
 def pending_apps(spark: SparkSession, data_dir: str, limit: int = 0) -> DataFrame:
+    """Restart support: queued apps still to fetch, numbered in fetch order (``limit`` 0 keeps all)."""
     return ops.pending_apps(inputs.table(spark, data_dir, "crawl_queue"), limit)
 
 
@@ -150,14 +157,17 @@ def discovery_run(spark: SparkSession, data_dir: str, limit: int = 200, hits: in
 
 
 def payload_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed detail payloads as typed listing columns, one row per landing sequence number."""
     return ops.normalize_payloads(inputs.table(spark, data_dir, "detail_payloads"))
 
 
 def install_admission(spark: SparkSession, data_dir: str, min_installs: int = 100_000) -> DataFrame:
+    """Per app, from its latest primary fetch: stored, skipped for low installs, or failed."""
     return ops.admit_by_installs(inputs.table(spark, data_dir, "detail_payloads"), min_installs).drop("seq")
 
 
 def listing_upsert(spark: SparkSession, data_dir: str, min_installs: int = 100_000) -> DataFrame:
+    """Next stored listings: admitted new apps inserted whole, known apps refreshed in volatile fields only."""
     raw = inputs.table(spark, data_dir, "detail_payloads")
     admission = ops.admit_by_installs(raw, min_installs)
     return ops.upsert_listings(inputs.table(spark, data_dir, "store_listings"),
@@ -165,6 +175,7 @@ def listing_upsert(spark: SparkSession, data_dir: str, min_installs: int = 100_0
 
 
 def country_stats_append(spark: SparkSession, data_dir: str, min_installs: int = 100_000) -> DataFrame:
+    """Next per-country measures: admitted fetches appended where the (app, country, day) is new."""
     raw = inputs.table(spark, data_dir, "detail_payloads")
     stats = inputs.table(spark, data_dir, "country_stats")
     admission = ops.admit_by_installs(raw, min_installs)
@@ -172,6 +183,7 @@ def country_stats_append(spark: SparkSession, data_dir: str, min_installs: int =
 
 
 def queue_status_update(spark: SparkSession, data_dir: str, min_installs: int = 100_000) -> DataFrame:
+    """Next app queue: fetch outcomes written onto apps already queued."""
     raw = inputs.table(spark, data_dir, "detail_payloads")
     return ops.apply_status_updates(inputs.table(spark, data_dir, "crawl_queue"),
                                     ops.admit_by_installs(raw, min_installs))
@@ -207,6 +219,7 @@ COLLECTION_TABLES = ["crawl_queue", "sightings", "store_listings", "country_stat
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each collection table."""
     counts = [inputs.table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(t).alias("table_name"), "row_count") for t in COLLECTION_TABLES]
     out = counts[0]
@@ -216,6 +229,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per status in the app queue and in the latest crawl target outcomes."""
     queue = (inputs.table(spark, data_dir, "crawl_queue").groupBy("status").count()
              .select(F.lit("crawl_queue").alias("table_name"), "status", F.col("count").alias("n")))
     tasks = (ops.latest_task_outcomes(inputs.table(spark, data_dir, "task_attempts"))

@@ -11,6 +11,7 @@ from storelens.plans import inputs
 
 
 def release_cohorts(spark: SparkSession, data_dir: str, lo: int = 2009, hi: int = 2022) -> DataFrame:
+    """Archive apps per release year: size, score, monetization fractions, installs and the peak year."""
     a = inputs.archive(spark, data_dir).where(F.col("released_year").between(lo, hi))
     per = a.groupBy("released_year").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg_score"),
@@ -39,6 +40,7 @@ RECENCY_LABELS = ["<1 month", "1-3 months", "3-6 months", "6-12 months", "1-2 ye
 
 
 def update_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of snapshot apps per band of days before the newest update, with fresh and stale groups."""
     rows = days_before_newest(inputs.snapshot(spark, data_dir))
     counts = dist.banded_counts(rows, "days", RECENCY_EDGES, RECENCY_LABELS, "right")
     grp = (F.when(F.col("band_order") <= 2, F.lit("fresh"))
@@ -54,6 +56,7 @@ TIER_LABELS = ["<=90", "91-180", "181-365", "366-730", ">730"]
 
 
 def freshness_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, ratings, installs and discovery presence of snapshot apps per update-age tier."""
     rows = days_before_newest(inputs.snapshot(spark, data_dir))
     rows = rows.withColumn("tier", band("days", TIER_EDGES, TIER_LABELS, "right"))
     seen = inputs.table(spark, data_dir, "sightings").select("app_id").distinct() \

@@ -15,6 +15,7 @@ COUNTRY_NAMES = {"us": "United States", "in": "India", "br": "Brazil", "id": "In
 
 
 def country_name(code: str | Column) -> Column:
+    """Display name of a market country code; other codes are shown as they are."""
     c = F.col(code) if isinstance(code, str) else code
     mapping = F.create_map(*[x for k, v in COUNTRY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return F.coalesce(mapping[c], c)
@@ -29,6 +30,7 @@ def _search_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per market from the per-country measures, best first, with display names."""
     cs = inputs.table(spark, data_dir, "country_stats").where(F.col("score").isNotNull())
     per = cs.groupBy("country").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("avg_score"))
     w = Window.orderBy(F.col("avg_score").desc(), F.col("country"))
@@ -37,6 +39,7 @@ def score_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_summary(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Rows, mean score and total installs per market, largest markets first."""
     cs = inputs.table(spark, data_dir, "country_stats")
     per = cs.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"), F.avg("score").alias("avg_score"),
                                     F.sum("min_installs").alias("total_installs"))
@@ -71,11 +74,13 @@ def regional_demand(spark: SparkSession, data_dir: str, k: int = 15) -> DataFram
 
 
 def chart_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart signals per store category."""
     return (_signals(spark, data_dir).where(F.col("source") == "chart_page")
             .groupBy("category").agg(F.count(F.lit(1)).alias("n")))
 
 
 def keyword_competition(spark: SparkSession, data_dir: str, k: int = 25, quiet: int = 5) -> DataFrame:
+    """Keywords with the most distinct apps in search results, their mean rank and the quietest of them."""
     per = _search_signals(spark, data_dir).groupBy("keyword").agg(
         F.countDistinct("app_id").alias("n_apps"), F.avg("chart_rank").alias("avg_rank"))
     top = per.withColumn("rank", F.row_number().over(
@@ -109,6 +114,7 @@ SIGNAL_DIMENSIONS = {"keyword": 30, "source": None, "category": 20, "country": 2
 
 
 def signal_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent keywords, sources, categories and countries among discovery signals."""
     sig = _signals(spark, data_dir)
     long = sig.select(F.inline(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in SIGNAL_DIMENSIONS])))
@@ -123,12 +129,14 @@ def signal_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the per-country measures."""
     cs = inputs.table(spark, data_dir, "country_stats")
     return cs.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("country").alias("n_countries"),
                   F.countDistinct("app_id").alias("n_apps"), F.mode("country", True).alias("top_country"))
 
 
 def signal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the discovery signals."""
     sig = _signals(spark, data_dir)
     return sig.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("app_id").alias("n_apps"),
                    F.countDistinct("keyword").alias("n_keywords"),
@@ -159,6 +167,7 @@ def country_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search keywords ranked by the strength of the distinct apps they surface."""
     pairs = _search_signals(spark, data_dir).select("keyword", "app_id").distinct()
     listings = inputs.table(spark, data_dir, "store_listings").select("app_id", "min_installs", "score")
     per = pairs.join(listings, "app_id", "inner").groupBy("keyword").agg(

@@ -25,16 +25,20 @@ def publisher_patterns(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive export in the catalog schema."""
     return archive_catalog(spark, data_dir)
 
 
 def snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored snapshot listings in the catalog schema."""
     return snapshot_catalog(spark, data_dir)
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and snapshot rows in one catalog."""
     return full_catalog(spark, data_dir)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of the data folder, with its declared schema."""
     return read_table(spark, data_dir, name)

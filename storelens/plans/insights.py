@@ -10,6 +10,7 @@ from storelens.plans import inputs
 
 
 def log_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely review and rating counts track installs on log scales (Pearson r)."""
     a = inputs.archive(spark, data_dir)
     inst = log10p1("min_installs")
     parts = []
@@ -59,6 +60,7 @@ def screenshot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def installs_by_age(spark: SparkSession, data_dir: str, as_of_year: int = 2024) -> DataFrame:
+    """Mean installs and app count per app age in years."""
     a = inputs.archive(spark, data_dir).where(F.col("released_year").isNotNull())
     return a.groupBy((F.lit(as_of_year) - F.col("released_year")).cast("int").alias("age")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("min_installs").alias("mean_installs"))
@@ -66,6 +68,7 @@ def installs_by_age(spark: SparkSession, data_dir: str, as_of_year: int = 2024)
 
 def viral_but_poor(spark: SparkSession, data_dir: str, installs: int = 1_000_000,
                    max_score: float = 3.5) -> DataFrame:
+    """Heavily installed archive apps with poor ratings."""
     a = inputs.archive(spark, data_dir)
     return a.where((F.col("min_installs") >= installs) & (F.col("score") > 0)
                    & (F.col("score") < max_score)).select(
@@ -74,6 +77,7 @@ def viral_but_poor(spark: SparkSession, data_dir: str, installs: int = 1_000_000
 
 def inflated_ratings(spark: SparkSession, data_dir: str, min_score: float = 4.9,
                      max_ratings: int = 50) -> DataFrame:
+    """Archive apps with near-perfect scores resting on very few ratings."""
     a = inputs.archive(spark, data_dir)
     return a.where((F.col("score") >= min_score) & (F.col("ratings") <= max_ratings)).select(
         "app_id", "title", "developer", "genre", "score", "ratings", "min_installs")
@@ -81,6 +85,7 @@ def inflated_ratings(spark: SparkSession, data_dir: str, min_score: float = 4.9,
 
 def overpriced_apps(spark: SparkSession, data_dir: str, price_limit: float = 20,
                     installs: int = 1000) -> DataFrame:
+    """Expensive paid archive apps with weak demand."""
     a = inputs.archive(spark, data_dir)
     return a.where((F.col("free") == F.lit(False)) & (F.col("price") > price_limit)
                    & (F.col("min_installs") < installs)).select(
@@ -89,6 +94,7 @@ def overpriced_apps(spark: SparkSession, data_dir: str, price_limit: float = 20,
 
 def success_profile(spark: SparkSession, data_dir: str, installs: int = 10_000_000,
                     as_of_year: int = 2024) -> DataFrame:
+    """Profile of the most installed archive apps: free share and median score, reviews, age, screenshots."""
     a = inputs.archive(spark, data_dir).where(F.col("min_installs") >= installs)
     return a.agg(
         F.count(F.lit(1)).alias("n"),

@@ -22,6 +22,7 @@ def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_independent_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre statistics of independent snapshot publishers."""
     patterns = inputs.publisher_patterns(spark, data_dir)
     stats = ops.genre_stats(inputs.snapshot(spark, data_dir), patterns)
     return stats.where((F.col("snapshot") == "snapshot") & (F.col("scope") == "independent"))
@@ -42,15 +43,18 @@ def opportunity_score(spark: SparkSession, data_dir: str, min_apps: int = 20,
 
 
 def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of each catalog: size, developers, genres, monetization, score, installs, years."""
     return ops.headline_stats(inputs.catalog(spark, data_dir))
 
 
 def major_share_by_genre(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Percent of apps and installs held by major publishers per genre; the highest install shares."""
     patterns = inputs.publisher_patterns(spark, data_dir)
     return ops.major_share_by_genre(inputs.catalog(spark, data_dir), patterns, k)
 
 
 def major_share_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall app and install share of major publishers per catalog."""
     patterns = inputs.publisher_patterns(spark, data_dir)
     return ops.major_share_total(inputs.catalog(spark, data_dir), patterns)
 
@@ -69,29 +73,35 @@ def opportunity_matrix(spark: SparkSession, data_dir: str, min_apps: int = 3000,
 
 
 def category_supply_demand(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Leading genres by number of apps and by total installs in each catalog."""
     return ops.category_supply_demand(inputs.catalog(spark, data_dir), k)
 
 
 def category_share_shift(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Genres that gained or lost share of independent apps between the two catalogs."""
     patterns = inputs.publisher_patterns(spark, data_dir)
     return ops.category_share_shift(inputs.catalog(spark, data_dir), patterns, k)
 
 
 def business_model_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetization mix and mean score of the archive against the snapshot."""
     return ops.business_model_shift(inputs.catalog(spark, data_dir))
 
 
 def category_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean installs per app against number of apps for each archive genre."""
     return ops.category_efficiency(inputs.archive(spark, data_dir))
 
 
 def category_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply-demand quadrant of each archive genre, with Opportunity genres ranked by demand."""
     eff = ops.category_efficiency(inputs.archive(spark, data_dir))
     return ops.category_quadrants(eff).select(
         "genre", "app_count", "mean_installs", "quadrant", "opportunity_rank")
 
 
 def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive genre overview: size, installs in display units, score, free and in-app purchase shares."""
     return ops.category_overview(inputs.archive(spark, data_dir))
 
 

@@ -36,6 +36,7 @@ def monetization_mix(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 def free_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free against paid archive apps: count, share, mean installs and mean score."""
     a = inputs.archive(spark, data_dir).where(F.col("free").isNotNull())
     seg = F.when(F.col("free"), F.lit("Free")).otherwise(F.lit("Paid"))
     per = a.groupBy(seg.alias("segment")).agg(F.count(F.lit(1)).alias("n"),
@@ -67,6 +68,7 @@ def _archive_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monetization_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean installs and mean score per monetization model of the archive."""
     per = _archive_models(spark, data_dir).groupBy("model").agg(
         F.count(F.lit(1)).alias("n"), F.avg("min_installs").alias("mean_installs"),
         F.avg("score").alias("mean_score"))
@@ -75,6 +77,7 @@ def monetization_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monetization_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetization model percentages within each install band of the archive."""
     rows = _archive_models(spark, data_dir).withColumn("band", install_band("min_installs")) \
         .where(F.col("band").isNotNull())
     counts = rows.groupBy("band", "model").agg(F.count(F.lit(1)).alias("n"))
@@ -87,6 +90,7 @@ def monetization_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iap_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-app purchase price levels: quartiles, whiskers and the share above 99.99."""
     a = inputs.archive(spark, data_dir).where(F.col("offers_iap") == F.lit(True))
     long = a.unpivot([], ["iap_min_price", "iap_max_price"], "measure", "v").where(F.col("v") > 0)
     box = dist.box_stats(long, "v", ["measure"])
@@ -101,6 +105,7 @@ PRICE_BRACKET_LABELS = ["0-1", "1-2", "2-5", "5-10", "10-20", "20-50", "50+"]
 
 
 def price_sweet_spot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median installs and app count per price bracket of paid archive apps."""
     a = inputs.archive(spark, data_dir).where((F.col("free") == F.lit(False)) & (F.col("price") > 0))
     rows = a.withColumn("bracket", band("price", PRICE_BRACKET_EDGES, PRICE_BRACKET_LABELS, "right"))
     per = rows.where(F.col("bracket").isNotNull()).groupBy("bracket").agg(
@@ -112,5 +117,6 @@ def price_sweet_spot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monetization_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monetization model of each snapshot app."""
     s = inputs.snapshot(spark, data_dir)
     return s.select("app_id", monetization_model("free", "contains_ads", "offers_iap").alias("model"))

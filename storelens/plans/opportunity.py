@@ -53,6 +53,7 @@ def _category_quality(spark: SparkSession, data_dir: str, min_apps: int = 200) -
 
 
 def category_quality(spark: SparkSession, data_dir: str, min_apps: int = 200) -> DataFrame:
+    """Quality and demand of each independent archive genre after cleaning."""
     return _category_quality(spark, data_dir, min_apps)
 
 
@@ -64,10 +65,12 @@ def _underserved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def underserved_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres with demand at or above the median and mediocre scores."""
     return _underserved(spark, data_dir)
 
 
 def niche_ratio(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Genres with high installs per app relative to their size."""
     cq = _category_quality(spark, data_dir).withColumn(
         "niche_ratio", F.col("mean_installs") / F.sqrt(F.col("n").cast("double")))
     return _rank_top(cq, k, F.col("niche_ratio").desc_nulls_last(), F.col("genre")).select(
@@ -84,10 +87,12 @@ def _hot(spark: SparkSession, data_dir: str, min_apps: int = 5) -> DataFrame:
 
 
 def hot_categories(spark: SparkSession, data_dir: str, min_apps: int = 5) -> DataFrame:
+    """Independent snapshot genres ranked by installs per app."""
     return _hot(spark, data_dir, min_apps)
 
 
 def double_signal(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Genres both hot in the snapshot and underserved in the archive."""
     hot = _hot(spark, data_dir).where(F.col("rank") <= top).select(
         F.trim("genre").alias("genre"), F.col("rank").alias("hot_rank"),
         F.col("mean_installs").alias("mean_installs_snapshot"))
@@ -100,6 +105,7 @@ def double_signal(spark: SparkSession, data_dir: str, top: int = 20) -> DataFram
 
 
 def no_clear_winner(spark: SparkSession, data_dir: str, min_apps: int = 100, k: int = 20) -> DataFrame:
+    """Genres with high demand where no app has locked in top quality."""
     base = _independent_clean(spark, data_dir, inputs.archive(spark, data_dir), "category")
     per = base.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
@@ -150,6 +156,7 @@ def app_order() -> list[Column]:
 
 
 def improvement_targets(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Popular independent archive apps with poor scores, ranked as clone-and-improve targets."""
     top = _top_apps(_improvement_candidates(spark, data_dir), k, *app_order())
     return top.select("rank", "app_id", "title", "genre", "min_installs", "score", "reviews", "value")
 
@@ -160,6 +167,7 @@ def _genre_summary(cands: DataFrame, k: int | None, extra: list[Column]) -> Data
 
 
 def improvement_by_genre(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Where clone-and-improve candidates concentrate, per genre."""
     return _genre_summary(_improvement_candidates(spark, data_dir), k,
                           [F.avg("min_installs").alias("mean_installs"), F.avg("score").alias("mean_score")])
 
@@ -171,11 +179,13 @@ def _stale_candidates(spark: SparkSession, data_dir: str, as_of: str = "2024-01-
 
 
 def stale_apps(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Popular, decently rated independent apps without updates for two years or more."""
     top = _top_apps(_stale_candidates(spark, data_dir), k, *app_order())
     return top.select("rank", "app_id", "title", "genre", "min_installs", "score", "months", "value")
 
 
 def stale_by_genre(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Genres with the most abandoned popular apps."""
     return _genre_summary(_stale_candidates(spark, data_dir), k,
                           [F.avg("min_installs").alias("mean_installs"), F.avg("months").alias("mean_months")])
 
@@ -212,6 +222,7 @@ def improvement_shortlist(spark: SparkSession, data_dir: str, targets: int = 40,
 
 
 def unhappy_installs(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Genres where many users sit on poorly rated popular apps, all publishers."""
     base = cat_ops.clean_catalog(inputs.archive(spark, data_dir), "app")
     cands = base.where((F.col("min_installs") >= 100_000) & (F.col("score") < 3.5))
     return _genre_summary(cands, k, [F.avg("score").alias("mean_score"),
@@ -237,17 +248,20 @@ def _proven_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proven_apps(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """Free, highly installed, highly rated independent apps in simple genres, as direct-clone candidates."""
     top = _top_apps(_proven_candidates(spark, data_dir), k, *app_order())
     return top.select("rank", "app_id", "title", "genre", "min_installs", "score", "value")
 
 
 def proven_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-clone candidates per simple genre."""
     return _proven_candidates(spark, data_dir).groupBy("genre").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
         F.avg("min_installs").alias("mean_installs"))
 
 
 def validated_niches(spark: SparkSession, data_dir: str, min_winners: int = 5) -> DataFrame:
+    """Genres with several proven independent winners."""
     winners = _app_base(spark, data_dir).where((F.col("min_installs") >= 1_000_000) & (F.col("score") >= 4))
     per = winners.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n_winners"), F.avg("score").alias("mean_score"),
@@ -256,6 +270,7 @@ def validated_niches(spark: SparkSession, data_dir: str, min_winners: int = 5) -
 
 
 def title_keywords(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
+    """Most common title words of proven apps in the key genres."""
     proven = _proven_candidates(spark, data_dir).where(F.col("genre").isin(*KEYWORD_GENRES)).select("genre", "title")
     covered = proven.select("genre").distinct()
     fallback = (cat_ops.clean_catalog(inputs.archive(spark, data_dir), "app")
@@ -271,6 +286,7 @@ def title_keywords(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame
 
 
 def effort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct-clone candidates per estimated build effort, empty levels kept."""
     cands = _proven_candidates(spark, data_dir).withColumn("level", build_effort("genre"))
     per = cands.groupBy("level").agg(F.count(F.lit(1)).alias("n"), F.avg("min_installs").alias("mean_installs"),
                                      F.avg("score").alias("mean_score"))

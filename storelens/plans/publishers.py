@@ -16,11 +16,13 @@ GROUP = ["snapshot", "scope"]
 
 
 def portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developer portfolios of both catalogs and both scopes."""
     patterns = inputs.publisher_patterns(spark, data_dir)
     return ops.developer_portfolio(inputs.catalog(spark, data_dir), patterns)
 
 
 def developer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per developer: stable name, app count, total installs and mean score."""
     return portfolios(spark, data_dir).select(
         "snapshot", "scope", "developer_id", "developer", "app_count", "total_installs", "avg_score")
 
@@ -30,6 +32,7 @@ def _groups(dev: DataFrame) -> DataFrame:
 
 
 def developer_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of developer install totals per catalog and scope."""
     dev = portfolios(spark, data_dir)
     g = ops.gini(ops.value_offsets(dev, "total_installs", GROUP), GROUP)
     return _groups(dev).join(g, GROUP, "left").select(
@@ -38,11 +41,13 @@ def developer_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lorenz_curve(spark: SparkSession, data_dir: str, points: int = 2000) -> DataFrame:
+    """Lorenz curve of developer install totals, sampled per catalog and scope."""
     dev = portfolios(spark, data_dir)
     return ops.lorenz_points(ops.value_offsets(dev, "total_installs", GROUP), GROUP, points)
 
 
 def top_percent_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of installs held by the top one percent of developers per catalog and scope."""
     dev = portfolios(spark, data_dir)
     share = ops.top_share(ops.value_offsets(dev, "total_installs", GROUP), GROUP)
     return _groups(dev).join(share, GROUP, "left").select(
@@ -59,6 +64,7 @@ def portfolio_measures() -> list[tuple[str, object]]:
 
 
 def portfolio_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of developers per portfolio-size threshold."""
     dev = portfolios(spark, data_dir)
     measures = portfolio_measures()
     agg = dev.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_developers"),
@@ -69,6 +75,7 @@ def portfolio_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_developers(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Leading developers by total installs (all and independent) and by apps under one name."""
     dev = portfolios(spark, data_dir)
     by_installs = (dev.withColumn("list", F.concat(F.lit("installs_"), F.col("scope")))
                       .select("snapshot", "list", F.col("developer").alias("name"), "developer_id",
@@ -90,6 +97,7 @@ def top_developers(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame
 
 
 def prolific_developers(spark: SparkSession, data_dir: str, min_apps: int = 50) -> DataFrame:
+    """Developer names with very large archive portfolios: quality, reach and reviews."""
     a = inputs.archive(spark, data_dir).where(F.col("developer").isNotNull())
     per = a.groupBy("developer").agg(
         F.count(F.lit(1)).alias("app_count"), F.avg("score").alias("avg_score"),
@@ -123,6 +131,7 @@ def developer_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether developers with more apps score better or worse (Pearson r)."""
     dev = portfolios(spark, data_dir).where(
         (F.col("snapshot") == "archive") & (F.col("scope") == "all") & F.col("avg_score").isNotNull())
     return dev.agg(F.count(F.lit(1)).alias("n"), pearson("app_count", "avg_score").alias("r"))
@@ -149,5 +158,6 @@ def publisher_landscape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_size_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of log portfolio sizes of archive developers."""
     dev = portfolios(spark, data_dir).where((F.col("snapshot") == "archive") & (F.col("scope") == "all"))
     return dist.equal_width_histogram(dev, F.log10(F.col("app_count").cast("double")), bins)

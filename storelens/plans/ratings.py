@@ -15,6 +15,7 @@ from storelens.sources.schemas import ARCHIVE_LISTINGS
 
 
 def content_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and percent of stored apps per content rating."""
     s = inputs.table(spark, data_dir, "store_listings").where(F.col("content_rating").isNotNull())
     per = s.groupBy("content_rating").agg(F.count(F.lit(1)).alias("n"))
     return per.withColumn("pct", F.bround(dist.share_within(per, "n"), 1))
@@ -52,6 +53,7 @@ def install_bands(spark: SparkSession, data_dir: str, admission_at: int = 100_00
 
 
 def review_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-count percentiles of archive apps on a log scale, plus raw upper percentiles."""
     a = inputs.archive(spark, data_dir).where(F.col("reviews") > 0)
     lg = F.log10(F.col("reviews").cast("double"))
     agg = a.agg(F.count(F.lit(1)).alias("n"),
@@ -67,6 +69,7 @@ def _paid_sane(cat: DataFrame) -> DataFrame:
 
 
 def paid_price_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+    """Equal-width histogram of sane paid prices per catalog, with the median price."""
     paid = _paid_sane(inputs.catalog(spark, data_dir))
     hist = dist.equal_width_histogram(paid, "price", bins, by=["snapshot"])
     med = paid.groupBy("snapshot").agg(F.median("price").alias("median_price"))
@@ -75,6 +78,7 @@ def paid_price_histogram(spark: SparkSession, data_dir: str, bins: int = 40) ->
 
 
 def paid_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, median and mean of sane paid prices per catalog."""
     paid = _paid_sane(inputs.catalog(spark, data_dir))
     return paid.groupBy("snapshot").agg(F.count(F.lit(1)).alias("n"),
                                         F.median("price").alias("median_price"),
@@ -88,6 +92,7 @@ def largest_genres(cat: DataFrame, k: int) -> DataFrame:
 
 
 def score_density(spark: SparkSession, data_dir: str, k: int = 8, points: int = 200) -> DataFrame:
+    """Gaussian density curves of score for the largest snapshot genres."""
     s = inputs.snapshot(spark, data_dir)
     top = largest_genres(s, k)
     rows = s.join(F.broadcast(top), "genre", "left_semi")
@@ -95,11 +100,13 @@ def score_density(spark: SparkSession, data_dir: str, k: int = 8, points: int =
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of rated scores per archive genre."""
     a = inputs.archive(spark, data_dir).where(F.col("genre").isNotNull() & (F.col("score") > 0))
     return dist.box_stats(a, "score", ["genre"])
 
 
 def star_mix_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of star votes per star level within each install band of the archive."""
     a = inputs.archive(spark, data_dir).withColumn("band", install_band("min_installs"))
     a = a.where(F.col("band").isNotNull())
     has = F.col("histogram").isNotNull()
@@ -127,6 +134,7 @@ def developer_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated archive apps per 0.1 score bin (halves rounded up)."""
     a = inputs.archive(spark, data_dir).where(F.col("score") > 0)
     return a.groupBy((F.round(F.col("score") * 10, 0) / 10).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -148,6 +156,7 @@ def rating_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and shares of high and low scores among rated archive apps."""
     a = inputs.archive(spark, data_dir).where(F.col("score") > 0)
     return a.agg(F.count(F.lit(1)).alias("n_rated"), F.avg("score").alias("mean_score"),
                  F.median("score").alias("median_score"),
@@ -160,6 +169,7 @@ RATING_BAND_LABELS = ["0-1", "1-2", "2-3", "3-3.5", "3.5-4", "4-4.5", "4.5-5"]
 
 
 def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored apps per right-closed score band; unrated apps fall out."""
     s = inputs.table(spark, data_dir, "store_listings")
     return dist.banded_counts(s, "score", RATING_BAND_EDGES, RATING_BAND_LABELS, "right").select(
         "band", "band_order", "n")
@@ -167,6 +177,7 @@ def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_worst_categories(spark: SparkSession, data_dir: str, min_apps: int = 15,
                           k: int = 8) -> DataFrame:
+    """Best and worst rated snapshot genres, flagged against their joint median."""
     patterns = inputs.publisher_patterns(spark, data_dir)
     stats = market.genre_stats(inputs.snapshot(spark, data_dir), patterns)
     rows = stats.where((F.col("scope") == "all") & (F.col("app_count") >= min_apps)) \
@@ -183,6 +194,7 @@ def best_worst_categories(spark: SparkSession, data_dir: str, min_apps: int = 15
 
 
 def category_avg_rating(spark: SparkSession, data_dir: str, min_apps: int = 100) -> DataFrame:
+    """Mean rated score per large archive genre, with the unweighted mean of those means."""
     a = inputs.archive(spark, data_dir).where(F.col("genre").isNotNull() & (F.col("score") > 0))
     per = a.groupBy("genre").agg(F.count(F.lit(1)).alias("n_rated"), F.avg("score").alias("avg_score"))
     per = per.where(F.col("n_rated") >= min_apps)
@@ -190,11 +202,13 @@ def category_avg_rating(spark: SparkSession, data_dir: str, min_apps: int = 100)
 
 
 def log_review_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:
+    """Equal-width histogram of log review counts of reviewed archive apps."""
     a = inputs.archive(spark, data_dir).where(F.col("reviews") > 0)
     return dist.equal_width_histogram(a, F.log10(F.col("reviews").cast("double")), bins)
 
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width histogram of rated archive scores."""
     a = inputs.archive(spark, data_dir).where(F.col("score") > 0)
     return dist.equal_width_histogram(a, "score", bins)
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import text_bytes, words_of
+from storelens.llm.texts import bounded, text_bytes, words_of
+from storelens.session import cut_lineage
 
 MATCH = "struct<start: int, length: int, item_id: string, item_start: int>"
 _MATCHES = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("item_id", pa.string()), ("item_start", pa.int32())]))
@@ -211,4 +212,4 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame, **options: int) ->
     be told apart and stay.
     """
     hit = benchmark_matches(documents, benchmark, **options).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti")
+    return documents.join(bounded(cut_lineage(hit)), "doc_id", "left_anti")

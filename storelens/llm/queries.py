@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from storelens.llm.language import language_scorer
 from storelens.llm.leaks import benchmark_matches
+from storelens.llm.nearcopies import near_copies
+from storelens.llm.neighbours import nearest_neighbours
 from storelens.llm.packing import pack_documents
 from storelens.llm.quality import quality_scorer
+from storelens.llm.repeats import without_repeats
 from storelens.llm.shards import balanced_shards
 from storelens.llm.texts import in_fold
 from storelens.llm.tokens import piece_scores, token_counts
@@ -81,3 +84,22 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters and unigram tokens of every document."""
     return token_counts(_table(spark, data_dir, "documents"), piece_scores(tokenizer_file("piece_bpe_32k.model")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps when passages of 50 words that an earlier one holds are removed."""
+    rows = without_repeats(_table(spark, data_dir, "documents"), window=50)
+    # ASCII white space: code points 9 to 13 and 32.
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    n_kept = F.when(kept == "", 0).otherwise(F.length(kept) - F.length(F.replace(kept, F.lit(" "), F.lit(""))) + 1)
+    return rows.select("doc_id", (n_kept + F.col("n_removed")).cast("long").alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs are at least 80 per cent alike."""
+    return near_copies(_table(spark, data_dir, "documents"), size=4, percent=80)

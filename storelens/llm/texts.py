@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 #: Lower-cases ASCII letters and leaves every other byte alone.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -27,9 +26,7 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash per word: its CRC-32, spread over all bits."""
-    crc = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    return mixed(crc)
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -55,3 +52,8 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
 
 
+
+
+def bounded(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """Key rows marked for broadcast if there are few enough; the join shuffles otherwise."""
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys

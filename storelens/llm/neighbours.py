@@ -101,6 +101,16 @@ class Router:
         return np.argsort(-(inner @ self.weights[2] + self.weights[3]), axis=1, kind="stable")[:, :count]
 
 
+def probes_needed(router: Router, known: np.ndarray, held: np.ndarray, parts: int, count: int, recall: float) -> int:
+    """Parts to search so that vectors the router has not seen find ``recall`` of their neighbours in the sample."""
+    if parts == 1 or not len(held):
+        return parts
+    near = np.argpartition(-(held @ known.T), count - 1, axis=1)[:, :count]
+    place = np.argsort(router.parts(held, parts), axis=1)  # of each part in a query's order
+    places = np.take_along_axis(place, router.parts(known, 1)[:, 0][near], axis=1)
+    return int(np.sort(places, axis=None)[int(np.ceil(recall * places.size)) - 1]) + 1
+
+
 def _usable(vector: Column) -> Column:
     """True for vectors of finite numbers that are not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -112,8 +122,8 @@ def nearest_neighbours(
     is_query: Column,
     *,
     count: int = 20,
-    parts: int = 64,
-    probes: int = 16,
+    parts: int = 32,
+    recall: float = 0.95,
     sample: int = 10_000,
     seed: int = 1,
 ) -> DataFrame:
@@ -125,6 +135,10 @@ def nearest_neighbours(
     rank (from 1), vec_id and score (double precision), ties to the smaller
     vec_id; a query is no neighbour of itself.
 
+    A query searches as many of the ``parts`` partitions as sampled vectors
+    need to find the share ``recall`` of their neighbours: few if the vectors
+    form clusters, most if they have no structure.
+
     Vectors that are NULL, zero, hold NULL or non-finite numbers, or are not
     as long as most take no part, nor do rows without vec_id. Of rows that
     share a vec_id the one with the smallest vector counts.
@@ -139,10 +153,11 @@ def nearest_neighbours(
     chosen = rows.select("embedding", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["embedding"]
     known = np.unique(np.stack(chosen.to_list()), axis=0)
     rng = np.random.default_rng(seed)
-    parts = max(1, min(parts, len(known) // 30))
-    probes = min(probes, parts)
-    part = balanced_parts(neighbour_graph(known, min(10, len(known) - 1)), parts, rng) if parts > 1 else np.zeros(len(known), int)
+    parts = max(1, min(parts, len(known) // 100))
+    known, held = np.split(rng.permutation(known), [len(known) - len(known) // 10])
+    part = balanced_parts(neighbour_graph(known, 10), parts, rng) if parts > 1 else np.zeros(len(known), int)
     router = Router(known, part, parts, rng)
+    probes = probes_needed(router, known, held, parts, count, recall)
 
     @F.pandas_udf("array<int>")
     def routed(column: pd.Series) -> pd.Series:

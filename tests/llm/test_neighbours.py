@@ -23,7 +23,7 @@ def test_finds_most_of_the_true_neighbours(spark, monkeypatch):
     rows = [(k, v.tolist()) for k, v in enumerate(x)]
     monkeypatch.setattr(neighbours, "CANDIDATES", 60)
     monkeypatch.setattr(neighbours, "QUERIES", 30)
-    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, parts=32, probes=8).collect()
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, parts=16).collect()
     truth = exact(dict(rows), range(0, 4000, 20), 20)
     found = {(r.query_id, r.vec_id) for r in got}
     assert len(found) == len(got) == 200 * 20

@@ -10,7 +10,8 @@ Groups of copies never become all their pairs. Documents with equal shingle
 sets are one node. The nodes of a key are first linked to its most typical
 node. Only nodes of different groups are then compared with each other, by
 longer signatures inside bounded blocks, so that just the close pairs leave a
-task. Every link is confirmed on the full shingle sets.
+task: the closest one of each node first, which joins most of what belongs
+together, then all that are left. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from storelens.session import cut_lineage
 
 VALUES, CHUNK = 40, 4
 #: Values of the longer signatures, a byte each.
-LONG = 256
+LONG = 512
 #: Nodes of a key that one task compares with each other.
 BLOCK = 4096
 
@@ -112,9 +113,11 @@ def with_long_signatures(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text string, n long, long binary")
 
 
-def close_pairs(nodes: DataFrame, percent: int) -> DataFrame:
+def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> DataFrame:
     """Pairs (a, b) of one key, but of different components, that may be similar enough.
 
+    With ``closest`` a node is paired only with the closest of the nodes before it.
+
     ``nodes`` has key, nodes (rows of the key), node, component, n and long.
     A key with many nodes is split into blocks, and each pair of blocks is
     compared by itself.
@@ -134,7 +137,9 @@ def close_pairs(nodes: DataFrame, percent: int) -> DataFrame:
                 near = (component[:k] != component[k]) & (100 * np.minimum(n[:k], n[k]) >= percent * np.maximum(n[:k], n[k]))
                 near &= (block[:k] != block[k]) | (low == high)
                 at = np.flatnonzero(near)
-                at = at[np.count_nonzero(values[at] != values[k], axis=1) <= furthest]
+                distance = np.count_nonzero(values[at] != values[k], axis=1)
+                limit = min(furthest, distance.min(initial=LONG)) if closest else furthest
+                at = at[distance <= limit][: 1 if closest else None]
                 found += [(max(node[k], node[i]), min(node[k], node[i])) for i in at]
             if len(found) > 10_000:
                 yield _pairs(found, node_type)
@@ -178,14 +183,20 @@ def near_copies(documents: DataFrame, *, size: int = 5, percent: int = 80) -> Da
     texts = described.select("doc_id", "text")
 
     central = members.groupBy("key").agg(F.max_by("node", F.struct("popularity", "node")).alias("centre"))
-    stars = members.join(central, "key").where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct()
+    stars = members.join(central, "key").where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+    stars = cut_lineage(stars.distinct())
     links = cut_lineage(similar(stars, texts, size, percent))
 
-    grouped = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes")).where("low < high")
-    apart = grouped.join(split, "key").join(described.select(F.col("doc_id").alias("node"), "n", "long"), "node")
-    rest = close_pairs(apart.select("key", "nodes", "node", "component", "n", "long"), percent).join(stars, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionAll(similar(rest, texts, size, percent)))
+    tried = stars
+    for closest in (True, False):
+        grouped = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes")).where("low < high")
+        apart = grouped.join(split, "key").join(described.select(F.col("doc_id").alias("node"), "n", "long"), "node")
+        pairs = close_pairs(apart.select("key", "nodes", "node", "component", "n", "long"), percent, closest=closest)
+        pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
+        links = cut_lineage(links.unionAll(similar(pairs, texts, size, percent)))
+        tried = tried.unionAll(pairs)
+    groups = connected_components(links)
 
     named = nodes.join(groups, "node", "left").select(*identity, F.coalesce("component", "node").alias("component_id"))
     found = sets.join(named, identity, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))

@@ -8,7 +8,8 @@ that share one travel there as one packed string.
 Most text is unique. A first pass therefore sends only the minimisers, and
 strings travel just for those that occur in several documents. The windows of
 a minimiser with very many strings travel one by one, as digests, so that no
-bucket grows with the corpus.
+bucket grows with the corpus. Exact copies of a text are found by its hash
+and take no part in this.
 """
 
 from __future__ import annotations
@@ -143,23 +144,28 @@ def repeated_windows(documents: DataFrame, window: int = 50) -> DataFrame:
     """Where windows of each document repeat an earlier document: doc_id, version, runs.
 
     ``version`` is the hash of the text, which tells apart rows that share a
-    doc_id; ``runs`` lists start and windows. Only documents with such
-    windows have a row.
+    doc_id; ``runs`` lists start and windows (-1: all that the text has).
+    Only documents with such windows, and exact copies, have a row.
     """
     rows = _versions(documents.select("doc_id", "text")).where("doc_id IS NOT NULL AND text IS NOT NULL").select(*KEY, "text")
+    copied = rows.groupBy("version").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = cut_lineage(rows.select(*KEY).join(copied, "version").where("doc_id > first").select(*KEY).distinct())
+    rows = rows.join(bounded(copies), KEY, "left_anti")
+
     runs = cut_lineage(_runs(rows, window))
     shared = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("strings")).where("low < high")
     listed = cut_lineage(
         runs.join(shared.select("minimiser", (F.col("strings") > BUCKET).alias("hot")), "minimiser")
         .groupBy(*KEY, "hot").agg(F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs")))
-    texts = rows.join(bounded(listed.select(*KEY).distinct()), KEY, "left_semi").distinct()
+    texts = rows.join(bounded(listed.select(*KEY).distinct()), KEY, "left_semi")
 
     few = texts.join(listed.where("NOT hot").drop("hot"), KEY)
     many = cut_lineage(_digests(texts.join(listed.where("hot").drop("hot"), KEY), window))
     first = many.groupBy("digest").agg(F.min("doc_id").alias("first"))
     alone = many.join(first, "digest").where("doc_id > first").select(*KEY, "start", F.lit(1).alias("windows"))
     later = _later_windows(_packed(few, window), window).unionAll(alone)
-    return later.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    whole = copies.select(*KEY, F.lit(0).alias("start"), F.lit(-1).alias("windows"))
+    return later.unionAll(whole).groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
 def _versions(documents: DataFrame) -> DataFrame:
@@ -191,11 +197,11 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
         for text, own in zip(texts, runs):
             words = np.array(text.encode().split(), object)
             edges = np.zeros(len(words) + 1, np.int64)
-            for run in own:
+            for run in own if len(words) >= window else ():
                 edges[run["start"]] += 1
-                edges[run["start"] + run["windows"] + window - 1] -= 1
+                edges[-1 if run["windows"] < 0 else run["start"] + run["windows"] + window - 1] -= 1
             kept = np.cumsum(edges[:-1]) == 0
-            out.append((b" ".join(words[kept]).decode(), int(len(words) - kept.sum())))
+            out.append((text if kept.all() else b" ".join(words[kept]).decode(), int(len(words) - kept.sum())))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
     rows, keys = _versions(documents), bounded(found.select(*KEY))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import bounded, text_bytes, words_of
+from storelens.llm.texts import bounded, slices, text_bytes, words_of
 from storelens.session import cut_lineage
 
 MATCH = "struct<start: int, length: int, item_id: string, item_start: int>"
@@ -87,7 +87,7 @@ def suffix_array(coded: np.ndarray, depth: int, least: int) -> tuple[np.ndarray,
 def _search(passages: Callable[[], Passages], shard_words: int) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = passages()
-        for batch in batches:
+        for batch in slices(batches):
             found, words, lengths, size = [], [], [], 0
             texts = text_bytes(batch.column(1))
             for k, text in enumerate(texts):

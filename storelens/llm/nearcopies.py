@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from storelens.llm.components import connected_components
-from storelens.llm.texts import LOWER, bounded, mixed, rolled, text_bytes, word_hashes
+from storelens.llm.texts import LOWER, bounded, mixed, rolled, slices, text_bytes, word_hashes
 from storelens.session import cut_lineage
 
 VALUES, CHUNK = 40, 4
@@ -55,7 +55,7 @@ def shingle_sets(documents: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, two hashes that identify the set, and the signature, per document row."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(t, size) for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0),
@@ -86,7 +86,7 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None
-        for batch in batches:
+        for batch in slices(batches):
             kept = []
             for one, other in zip(text_bytes(batch.column(2)), text_bytes(batch.column(3))):
                 if other != last:
@@ -105,7 +105,7 @@ def with_long_signatures(texts: DataFrame, size: int) -> DataFrame:
     """Adds n_shingles and the long signature to rows of doc_id and text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(t, size) for t in text_bytes(batch.column(1))]
             long = [(signature(s, LONG) >> np.uint64(56)).astype(np.uint8).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(s) for s in sets], pa.int64()), pa.array(long, pa.binary())], ["doc_id", "text", "n", "long"])
@@ -127,7 +127,7 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
     furthest = apart * LONG + 4.7 * (apart * (1 - apart) * LONG) ** 0.5
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         found: list[tuple] = []
         for (_, low, high), group in groupby(rows, key=lambda row: row[:3]):
             _, _, _, block, node, component, n, long = zip(*group)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
+from unicodedata import is_normalized
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,21 +26,47 @@ class WordTokenizer:
     most of a corpus; others are encoded again in each batch.
     """
 
-    def __init__(self, path: str, remember: int = 600_000) -> None:
+    def __init__(self, path: str, remember: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         self.remember = remember
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._ids(mark) for mark in ("", ".", ",")}
+        # Most words are letters and perhaps a mark. If the tokenizer lower-cases letters
+        # and cuts at marks, they can skip its slow splitting into pieces.
+        self.direct = all(self._letters(word) == self._ids(word) for word in ("Word", "Été,", "x."))
+
+    def _ids(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, word: str) -> bytes | None:
+        """Ids of letters and at most one mark; None for any other word."""
+        mark = word[-1] if word[-1] in ".," else ""
+        letters = word[: len(word) - len(mark)]
+        if letters.isascii():
+            piece = letters.lower()
+            if not piece.isalpha():
+                return None
+        else:
+            lower = "".join(map(str.lower, letters))  # a letter at a time, as the tokenizer does
+            if not (letters.isalpha() and lower.isalpha() and is_normalized("NFC", letters)):
+                return None
+            piece = self.as_bytes(lower)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes() + self.marks[mark]
 
     def encode(self, texts: list[bytes | None], end: int) -> list[bytes]:
         """Ids of each text followed by ``end``, as little-endian 32-bit integers."""
         words = [text.split() if text else [] for text in texts]
         new = list({w for own in words for w in own if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        coded = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, encoded, strict=True)}
+        coded = {w: ids for w in new if (ids := self._letters(w.decode())) is not None} if self.direct else {}
+        rest = [w for w in new if w not in coded]
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        coded.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, encoded, strict=True))
         if len(self.known) < self.remember:
             self.known.update(coded)
             get = self.known.__getitem__
@@ -48,6 +76,12 @@ class WordTokenizer:
         return [b"".join(map(get, own)) + last for own in words]
 
 
+@cache
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One per worker process and file, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)
+
+
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
     """Split items into ``windows`` parts of near equal sums; returns item numbers.
 
@@ -132,7 +166,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = shared_tokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
         for ids, texts in _blocks(batches, block):
             coded = words.encode(texts, end)

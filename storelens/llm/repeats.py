@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh3_128_digest
 
-from storelens.llm.texts import bounded, rolled, text_bytes, word_hashes
+from storelens.llm.texts import bounded, rolled, slices, text_bytes, word_hashes
 from storelens.session import cut_lineage
 
 #: Words in the runs that minimisers are chosen from.
@@ -56,7 +56,7 @@ def _runs(rows: DataFrame, window: int) -> DataFrame:
     """minimiser, doc_id, version, start and windows of every super-k-mer."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [super_kmers(t, window) for t in text_bytes(batch.column(2))]
             row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             minimiser, start, windows = (np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(3))
@@ -71,7 +71,7 @@ def _packed(texts: DataFrame, window: int) -> DataFrame:
     """The words of each listed run as one string: bucket, doc_id, version, start, words."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out: list[tuple] = []
             for doc, version, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 words = text.encode().split()
@@ -86,7 +86,7 @@ def _digests(texts: DataFrame, window: int) -> DataFrame:
     """One row for each window of the listed runs: digest, doc_id, version, start."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for doc, version, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 words = text.encode().split()
                 starts = [k for r in runs for k in range(r["start"], r["start"] + r["windows"])]
@@ -110,7 +110,7 @@ def _later_windows(packed: DataFrame, window: int) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         kinds, names = [doc_type, pa.int64(), pa.int32(), pa.int32()], [*KEY, "start", "windows"]
         out: list[tuple] = []
         for _, bucket in groupby(rows, key=lambda row: row[0]):

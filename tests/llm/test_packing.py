@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from storelens.llm.packing import differencing, pack_documents, packed
+from storelens.llm.packing import WordTokenizer, differencing, pack_documents, packed
 
 
 def test_differencing_gives_near_equal_sums():
@@ -48,3 +48,13 @@ def test_pieces_join_to_the_tokenizer_ids(spark):
         held[p.sequence_id] = p.offset + p.length
     assert max(held.values()) <= 2048
     assert pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_direct_words_get_the_ids_of_the_whole_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, rng = WordTokenizer(path, remember=50), random.Random(3)
+    assert words.direct
+    letters = "aeinrstABZéÉßœŒΣσςİıﬁ漢ǅ.,'-7½ªe\u0301\u00a0\u0345"
+    texts = [" ".join("".join(rng.choice(letters) for _ in range(rng.randrange(1, 7))) for _ in range(40)) for _ in range(60)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts], 1)]
+    assert got == [[*words.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]

@@ -52,6 +52,8 @@ class WordTokenizer:
             piece = letters.lower()
             if not piece.isalpha():
                 return None
+            if known := self.known.get(piece.encode()):
+                return known + self.marks[mark]
         else:
             lower = "".join(map(str.lower, letters))  # a letter at a time, as the tokenizer does
             if not (letters.isalpha() and lower.isalpha() and is_normalized("NFC", letters)):

@@ -172,3 +172,8 @@ def rank_by(*order: Column, partition: Sequence[str] = ()) -> Column:
     w = Window.partitionBy(*partition).orderBy(*order) if partition else \
         Window.partitionBy().orderBy(*order)
     return F.row_number().over(w).cast("int")
+
+
+def utc_date(time: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))

@@ -1,64 +1,43 @@
 """Major-publisher matching of developer names.
 
-The publisher list is a small lookup table of lower-case name patterns, each
-matched literally. It is turned into one regular expression, so the match is a
-single ``rlike`` per row with a pattern compiled once per task, instead of a
-join of every catalog row against every pattern.
+The publisher list is a table of lower-case name patterns, each matched
+literally. It enters a plan as a one-row subquery, so every job sees the
+table as it is when the job runs, whatever its length.
 """
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The lookup table is a curated list; a list far beyond this is a data error.
-MAX_PATTERNS = 10_000
-
 # A "word" character for whole-word matching: any Unicode letter or digit, or '_'.
 _WORD_CHAR = r"[\p{L}\p{N}_]"
 
 
-def load_patterns(publishers: DataFrame) -> list[str]:
-    """Distinct non-NULL patterns of a publisher table, size-checked.
-
-    At most ``MAX_PATTERNS + 1`` rows are fetched (a single scan stage, no
-    shuffle); a longer list is rejected instead of being truncated.
-    """
-    rows = publishers.where(F.col("pattern").isNotNull()).select("pattern").limit(MAX_PATTERNS + 1).collect()
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"publisher pattern table holds more than {MAX_PATTERNS} patterns")
-    return sorted({r["pattern"].lower() for r in rows if r["pattern"] != ""})
-
-
-def _literal(pattern: str) -> str:
-    return "".join("\\" + ch if ch in string.punctuation else ch for ch in pattern)
+def _any_of(patterns: Column) -> Column:
+    """Regular expression that matches any of the patterns literally; NULL if there are none."""
+    literal = F.transform(patterns, lambda p: F.regexp_replace(p, r"([^\p{L}\p{N}\s])", r"\\$1"))
+    return F.nullif(F.array_join(literal, "|"), F.lit(""))
 
 
-def pattern_regex(patterns: list[str], mode: str = "word") -> str | None:
-    """Java regular expression matching any pattern; ``None`` when the list is empty.
+def pattern_list(publishers: DataFrame) -> Column:
+    """The distinct non-empty patterns of a publisher table, for ``is_major``."""
+    pattern = F.lower("pattern")
+    return publishers.where(pattern != "").agg(_any_of(F.array_sort(F.collect_set(pattern)))).scalar()
 
-    ``word``: the characters just before and after the occurrence are absent
-    or not word characters (Unicode-aware). ``substring``: anywhere.
-    """
-    if not patterns:
-        return None
-    alternation = "|".join(_literal(p) for p in sorted(patterns, key=lambda p: (-len(p), p)))
-    if mode == "substring":
-        return f"(?:{alternation})"
-    if mode == "word":
-        return f"(?<!{_WORD_CHAR})(?:{alternation})(?!{_WORD_CHAR})"
-    raise ValueError(f"unknown match mode {mode!r}")
 
-
-def is_major(developer: str | Column, patterns: list[str], mode: str = "word") -> Column:
+def is_major(developer: str | Column, patterns: Column | list[str], mode: str = "word") -> Column:
     """True when the developer name contains a publisher pattern (case-insensitive).
 
-    A NULL developer is not major.
+    ``word``: the characters just before and after the occurrence are absent
+    or not word characters (Unicode-aware). ``substring``: anywhere. A NULL
+    developer is not major.
     """
-    dev = F.col(developer) if isinstance(developer, str) else developer
-    regex = pattern_regex(patterns, mode)
-    if regex is None:
-        return F.lit(False)
-    return F.coalesce(F.lower(dev).rlike(regex), F.lit(False))
+    dev = F.lower(F.col(developer) if isinstance(developer, str) else developer)
+    if isinstance(patterns, list):
+        patterns = _any_of(F.array(*[F.lit(p.lower()) for p in patterns if p]).cast("array<string>"))
+    around = {"substring": ("", ""), "word": (f"(?<!{_WORD_CHAR})", f"(?!{_WORD_CHAR})")}
+    if mode not in around:
+        raise ValueError(f"unknown match mode {mode!r}")
+    before, after = around[mode]
+    return F.coalesce(F.rlike(dev, F.concat(F.lit(f"{before}(?:"), patterns, F.lit(f"){after}"))), F.lit(False))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import monetization_model
+from storelens.functions.columns import monetization_model, utc_date
 from storelens.functions.publishers import is_major
 from storelens.sources.conform import ARCHIVE, SNAPSHOT
 
@@ -38,13 +38,13 @@ def clean_catalog(cat: DataFrame, profile: str) -> DataFrame:
     return cat.where(cond)
 
 
-def with_major_flags(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def with_major_flags(cat: DataFrame, patterns: Column) -> DataFrame:
     """Adds ``major_word`` (whole-word match) and ``major_substring`` (anywhere)."""
     return (cat.withColumn("major_word", is_major("developer", patterns, "word"))
                .withColumn("major_substring", is_major("developer", patterns, "substring")))
 
 
-def independent_word(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def independent_word(cat: DataFrame, patterns: Column) -> DataFrame:
     """Independent rows for market statistics: not a whole-word major.
 
     The archive also drops NULL developers; the snapshot keeps them.
@@ -54,12 +54,12 @@ def independent_word(cat: DataFrame, patterns: list[str]) -> DataFrame:
     return cat.where(keep)
 
 
-def independent_substring(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def independent_substring(cat: DataFrame, patterns: Column) -> DataFrame:
     """Independent rows for the opportunity studies: no pattern anywhere; NULL developers kept."""
     return cat.where(~is_major("developer", patterns, "substring"))
 
 
-def with_scopes(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def with_scopes(cat: DataFrame, patterns: Column) -> DataFrame:
     """One row per (row, scope): every row in scope 'all', independents also in 'independent'.
 
     A single scan feeds both scopes; the generator doubles only independent rows.
@@ -76,7 +76,7 @@ def update_age(cat: DataFrame, as_of: str = "2024-01-01") -> DataFrame:
     as_of_us = int(as_of_ts.timestamp()) * 1_000_000
     days = F.floor((F.lit(as_of_us) - F.unix_micros("updated_at")) / F.lit(86_400_000_000))
     months = F.when(days.isNotNull(), F.least(F.greatest(days / F.lit(30.0), F.lit(0.0)), F.lit(60.0)))
-    return (cat.withColumn("update_year", F.year("updated_at"))
+    return (cat.withColumn("update_year", F.year(utc_date("updated_at")))
                .withColumn("days", days.cast("bigint"))
                .withColumn("months", months))
 
@@ -85,7 +85,7 @@ def monetization_labels(cat: DataFrame, ads_col: str = "contains_ads") -> DataFr
     return cat.withColumn("model", monetization_model("free", ads_col, "offers_iap"))
 
 
-def catalog_points(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def catalog_points(cat: DataFrame, patterns: Column) -> DataFrame:
     """Scatter points: score against log10(max(installs, 1)); rating counts above 0."""
     return (cat.where(F.col("score").isNotNull() & F.col("min_installs").isNotNull())
                .select("app_id", "score",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import signal_key, task_key
+from storelens.functions.columns import signal_key, task_key, utc_date
 from storelens.session import cut_lineage
 from storelens.sources.schemas import (
     COUNTRY_STATS_COLUMNS, CRAWL_QUEUE_COLUMNS, SIGHTINGS, STORE_LISTING_COLUMNS,
@@ -31,7 +31,7 @@ CHART_CATEGORIES = ["SOCIAL", "FINANCE", "TOOLS", "GAME", "ENTERTAINMENT", "SHOP
 CHART_COLLECTIONS = ["topselling_free", "topselling_paid", "topgrossing"]
 
 # A package id: two or more dot-separated segments, each an ASCII letter then letters, digits, '_'.
-VALID_PACKAGE = r"^[A-Za-z][A-Za-z0-9_]*(\.[A-Za-z][A-Za-z0-9_]*)+$"
+VALID_PACKAGE = r"^[A-Za-z][A-Za-z0-9_]*(\.[A-Za-z][A-Za-z0-9_]*)+\z"
 # A dotted run that directly follows a store details link or an escaped '=' (backslash u003d).
 PAGE_LINK = r"(?:/store/apps/details\?id=|\\u003d)([A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)+)"
 
@@ -339,6 +339,12 @@ def json_has(doc: Column, key: str) -> Column:
     return F.variant_get(doc, f"$.{key}", "variant").isNotNull()
 
 
+def _document(landed: DataFrame, column: str) -> Column:
+    """Parsed JSON text. Of a repeated key the last value counts, which Spark has to be told."""
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(column)
+
+
 def normalize_payloads(raw: DataFrame, keep_description: bool = False) -> DataFrame:
     """Typed listing columns from landed JSON payloads; one row per distinct seq with a payload.
 
@@ -348,7 +354,7 @@ def normalize_payloads(raw: DataFrame, keep_description: bool = False) -> DataFr
     an absent ``containsAds`` is false.
     """
     landed = raw.where(F.col("payload").isNotNull()).dropDuplicates(["seq"])
-    parsed = landed.select("seq", "app_id", "country", "fetched_at", F.try_parse_json("payload").alias("_doc"))
+    parsed = landed.select("seq", "app_id", "country", "fetched_at", _document(raw, "payload").alias("_doc"))
     doc = F.col("_doc")
     typed = {name: json_field(doc, key, kind) for name, key, kind in PAYLOAD_FIELDS}
     typed["max_installs"] = F.when(json_has(doc, "maxInstalls"), typed["max_installs"]) \
@@ -364,7 +370,7 @@ def admit_by_installs(raw: DataFrame, min_installs: int = 100_000) -> DataFrame:
     """Per app, from its latest primary ('us') fetch: 'done', 'skipped_low_installs' or 'failed'."""
     us = raw.where(F.col("country") == "us")
     latest = us.groupBy("app_id").agg(_last_by(F.col("seq"), ["seq", "payload", "error", "fetched_at"]).alias("_r"))
-    inst = F.coalesce(json_field(F.try_parse_json("_r.payload"), "minInstalls", "integer"), F.lit(0))
+    inst = F.coalesce(json_field(_document(raw, "_r.payload"), "minInstalls", "integer"), F.lit(0))
     ok = F.col("_r.payload").isNotNull()
     status = (F.when(~ok, F.lit("failed")).when(inst < min_installs, F.lit("skipped_low_installs"))
               .otherwise(F.lit("done")))
@@ -375,7 +381,7 @@ def admit_by_installs(raw: DataFrame, min_installs: int = 100_000) -> DataFrame:
 
 
 def _histogram_text(c: Column) -> Column:
-    return F.when(c.isNotNull(), F.concat(F.lit("["), F.array_join(c.cast("array<string>"), ", "), F.lit("]")))
+    return F.when(c.isNotNull(), F.concat(F.lit("["), F.array_join(c.cast("array<string>"), ", ", "null"), F.lit("]")))
 
 
 def listing_batch(raw: DataFrame, admission: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
@@ -433,7 +439,7 @@ def append_country_stats(stats: DataFrame, batch: DataFrame, id_base: int) -> Da
 
     Existing rows are kept unchanged; new rows get ids above ``id_base``.
     """
-    day = batch.withColumn("scrape_date", F.to_date("fetched_at"))
+    day = batch.withColumn("scrape_date", utc_date("fetched_at"))
     measures = ["installs", "min_installs", "score", "ratings", "reviews", "price", "free", "fetched_at"]
     first = day.groupBy("app_id", "country", "scrape_date").agg(
         _first_by(F.col("seq"), measures).alias("_f"))

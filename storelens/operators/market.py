@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import frac_true, pct_true, scaled_by_group
@@ -37,7 +37,7 @@ def top_n_share(df: DataFrame, by: Sequence[str], value: str, n: int = 3,
                                           F.lit(0.0)).alias(name)))
 
 
-def genre_stats(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def genre_stats(cat: DataFrame, patterns: Column) -> DataFrame:
     """Per (snapshot, scope, genre): size, installs centre and total, score, flags, CR3."""
     rows = with_scopes(cat.where(F.col("genre").isNotNull()), patterns)
     keys = ["snapshot", "scope", "genre"]
@@ -75,7 +75,7 @@ def headline_stats(cat: DataFrame) -> DataFrame:
     )
 
 
-def major_share_by_genre(cat: DataFrame, patterns: list[str], k: int = 15) -> DataFrame:
+def major_share_by_genre(cat: DataFrame, patterns: Column, k: int = 15) -> DataFrame:
     major = is_major("developer", patterns, "word")
     per = (cat.where(F.col("genre").isNotNull())
               .groupBy("snapshot", "genre").agg(
@@ -89,7 +89,7 @@ def major_share_by_genre(cat: DataFrame, patterns: list[str], k: int = 15) -> Da
                .select("snapshot", "genre", "pct_major_apps", "pct_major_installs", "rank"))
 
 
-def major_share_total(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def major_share_total(cat: DataFrame, patterns: Column) -> DataFrame:
     major = is_major("developer", patterns, "word")
     indep = ~major & ((F.col("snapshot") != "archive") | F.col("developer").isNotNull())
     scored = F.col("score").isNotNull() & F.col("min_installs").isNotNull()
@@ -125,7 +125,8 @@ def opportunity_score(stats: DataFrame, min_apps: int = 20, k: int | None = 10,
     rows = stats.where(F.col("app_count") >= min_apps)
     scaled = (rows
               .withColumn("low_competition", 1.0 - scaled_by_group(F.log10(F.col("app_count").cast("double"))))
-              .withColumn("demand", scaled_by_group(F.log10(F.greatest(F.col("median_installs"), F.lit(1.0)))))
+              .withColumn("demand", scaled_by_group(
+                  F.when(F.col("median_installs").isNotNull(), F.log10(F.greatest(F.col("median_installs"), F.lit(1.0))))))
               .withColumn("low_monopoly", 1.0 - scaled_by_group(F.col(concentration)))
               .withColumn("quality_bar", scaled_by_group(F.col("avg_score"))))
     scored = scaled.withColumn("opportunity_score", 100.0 * (
@@ -150,7 +151,7 @@ def category_supply_demand(cat: DataFrame, k: int = 20) -> DataFrame:
                 .select("snapshot", "measure", "genre", "value", "rank", "avg_score"))
 
 
-def category_share_shift(cat: DataFrame, patterns: list[str], k: int = 6) -> DataFrame:
+def category_share_shift(cat: DataFrame, patterns: Column, k: int = 6) -> DataFrame:
     rows = independent_word(cat.where(F.col("genre").isNotNull()), patterns)
     per = rows.groupBy("snapshot", "genre").agg(F.count(F.lit(1)).alias("n"))
     per = per.withColumn("share", 100.0 * F.col("n") / F.sum("n").over(Window.partitionBy("snapshot")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.catalog import with_scopes
@@ -22,7 +22,7 @@ from storelens.operators.catalog import with_scopes
 PORTFOLIO_KEYS = ["snapshot", "scope", "developer_id"]
 
 
-def developer_portfolio(cat: DataFrame, patterns: list[str]) -> DataFrame:
+def developer_portfolio(cat: DataFrame, patterns: Column) -> DataFrame:
     """One row per (snapshot, scope, developer_id): stable name, apps, installs, score.
 
     ``developer`` is the smallest non-NULL name (code-point order).

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import utc_date
 from storelens.operators import ingest
 from storelens.plans import inputs
 
@@ -202,7 +203,7 @@ def discovery_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFr
     over aggregated day rows, partitioned by source.
     """
     per_day = (_signals(spark, data_dir)
-               .groupBy("source", F.to_date("discovered_at").alias("day"))
+               .groupBy("source", utc_date("discovered_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("n")))
     day_number = F.unix_date("day")
     w = Window.partitionBy("source").orderBy(day_number).rangeBetween(-(days - 1), 0)

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from storelens.functions.publishers import load_patterns
+from storelens.functions.publishers import pattern_list
 from storelens.sources.conform import archive_catalog, full_catalog, snapshot_catalog
 from storelens.sources.tables import read_table
 
 
-_PATTERNS: dict[tuple[str, str], list[str]] = {}
-
-
-def publisher_patterns(spark: SparkSession, data_dir: str) -> list[str]:
-    """The publisher pattern list of a data folder, read once per Spark application.
-
-    The list is a small curated lookup; jobs of one application share it
-    instead of each running its own read.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _PATTERNS:
-        _PATTERNS[key] = load_patterns(read_table(spark, data_dir, "major_publishers"))
-    return list(_PATTERNS[key])
+def publisher_patterns(spark: SparkSession, data_dir: str) -> Column:
+    """The publisher patterns of a data folder, read when the job runs."""
+    return pattern_list(read_table(spark, data_dir, "major_publishers"))
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:

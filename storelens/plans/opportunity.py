@@ -23,6 +23,11 @@ from storelens.session import store
 BIG = 9_223_372_036_854_775_807
 
 
+def _trimmed(name: str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+
+
 def _rank_top(df: DataFrame, k: int | None, *order: Column) -> DataFrame:
     """Ranks 1..k by ``order`` over aggregated rows (genres)."""
     ranked = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -94,9 +99,9 @@ def hot_categories(spark: SparkSession, data_dir: str, min_apps: int = 5) -> Dat
 def double_signal(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Genres both hot in the snapshot and underserved in the archive."""
     hot = _hot(spark, data_dir).where(F.col("rank") <= top).select(
-        F.trim("genre").alias("genre"), F.col("rank").alias("hot_rank"),
+        _trimmed("genre").alias("genre"), F.col("rank").alias("hot_rank"),
         F.col("mean_installs").alias("mean_installs_snapshot"))
-    under = _underserved(spark, data_dir).select(F.trim("genre").alias("genre"),
+    under = _underserved(spark, data_dir).select(_trimmed("genre").alias("genre"),
                                                  F.col("mean_score").alias("mean_score_archive"))
     joined = hot.join(under, "genre", "inner")
     return joined.groupBy("genre").agg(

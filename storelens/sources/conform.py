@@ -36,8 +36,9 @@ def install_floor(text: str | Column) -> Column:
 def parse_update_time(text: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or 'Mon DD, YYYY' (midnight) as a UTC timestamp, else NULL."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")),
-                      F.try_to_timestamp(t, F.lit("MMM d, yyyy")))
+    utc = F.concat(t, F.lit(" +0000"))
+    return F.coalesce(F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ss Z")),
+                      F.try_to_timestamp(F.concat(t, F.lit(" 00:00:00 +0000")), F.lit("MMM d, yyyy HH:mm:ss Z")))
 
 
 def conform_archive(raw: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: StructType,
     full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
     try:
         df = spark.read.schema(full).parquet(f"{root}/{name}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col("batch_id") < before)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from storelens.operators import ingest
-from storelens.session import checkpoint_path, new_version, output_root
+from storelens.session import checkpoint_path
 from storelens.sources.schemas import COUNTRY_STATS, CRAWL_QUEUE, DETAIL_PAYLOADS, STORE_LISTINGS
 from storelens.streaming.batches import read_batches, write_batch
 from storelens.streaming.signals import run_to_end
@@ -113,11 +113,15 @@ def _latest_per_app(rows: DataFrame) -> DataFrame:
 def listings_stream(payloads: DataFrame, listings: DataFrame, country_stats: DataFrame,
                     queue: DataFrame, name: str = "listings_stream",
                     min_installs: int = 100_000, checkpoint: str | None = None) -> ListingsState:
-    """Run the detail job over a payload stream until drained; return its state handle."""
-    spark = payloads.sparkSession
-    state = ListingsState(listings, country_stats, queue, f"{output_root(spark)}/{name}/{new_version()}",
-                          min_installs)
-    query = (payloads.writeStream.option("checkpointLocation", checkpoint or checkpoint_path(spark, name))
+    """Run the detail job over a payload stream until drained; return its state handle.
+
+    The tables it writes lie beside the stream's checkpoint. A run that is
+    started again with the same ``checkpoint`` therefore finds the batches
+    that earlier runs applied.
+    """
+    checkpoint = checkpoint or checkpoint_path(payloads.sparkSession, name)
+    state = ListingsState(listings, country_stats, queue, f"{checkpoint.rstrip('/')}-tables", min_installs)
+    query = (payloads.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(state.apply).trigger(availableNow=True).start())
     run_to_end(query)
     return state

@@ -4,8 +4,9 @@ import datetime as dt
 import tempfile
 
 from storelens.operators.ingest import dedupe_signals
-from storelens.sources.schemas import SIGHTINGS
+from storelens.sources.schemas import COUNTRY_STATS, CRAWL_QUEUE, DETAIL_PAYLOADS, SIGHTINGS, STORE_LISTINGS
 from storelens.streaming import signals as stream
+from storelens.streaming.listings import listings_stream
 
 
 def _land(spark, folder, rows):
@@ -54,3 +55,18 @@ def test_discovery_counts_ignore_batch_split(spark):
     got = {r.app_id: (r.sightings, r.first_seen.day, r.last_seen.day)
            for r in stream.discovery_counts_stream(_source(spark, landing)).collect()}
     assert got == {"a.b": (4, 3, 12), "c.d": (1, 4, 4)}
+
+
+def test_listings_survive_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = [spark.createDataFrame([], schema) for schema in (STORE_LISTINGS, COUNTRY_STATS, CRAWL_QUEUE)]
+    payload = '{"title": "made up for the test", "minInstalls": 900000}'
+    found = []
+    for seq, app in enumerate(("com.a.first", "com.b.second"), 1):
+        row = {"app_id": app, "country": "us", "payload": payload, "error": None, "fetched_at": dt.datetime(2026, 1, seq), "seq": seq}
+        spark.createDataFrame([tuple(row[f.name] for f in DETAIL_PAYLOADS.fields)], DETAIL_PAYLOADS).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        source = spark.readStream.schema(DETAIL_PAYLOADS).parquet(f"{work}/landing")
+        state = listings_stream(source, *tables, checkpoint=f"{work}/checkpoint")
+        found.append(sorted(r.app_id for r in state.current_listings(spark).collect()))
+    assert found == [["com.a.first"], ["com.a.first", "com.b.second"]]
+    assert state.current_country_stats(spark).count() == 2

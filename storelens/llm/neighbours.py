@@ -117,6 +117,16 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def _sampled(rows: DataFrame, size: int) -> list[np.ndarray]:
+    """Vectors of about ``size`` rows, all if there are fewer; the same ones in each run.
+
+    Rows are picked by the hash of their id, so that no task returns more than its share.
+    """
+    share = min(1.0, size / max(1, rows.count()))
+    picked = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    return rows.where(picked).select("embedding").toPandas()["embedding"].to_list()
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -131,7 +141,7 @@ def nearest_neighbours(
 
     ``vectors`` needs ``vec_id`` and ``embedding`` (array of numbers);
     ``is_query`` picks the queries among them. All vectors are indexed; the
-    partitions are learned from at most ``sample`` of them. Returns query_id,
+    partitions are learned from about ``sample`` of them. Returns query_id,
     rank (from 1), vec_id and score (double precision), ties to the smaller
     vec_id; a query is no neighbour of itself.
 
@@ -150,8 +160,7 @@ def nearest_neighbours(
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     rows = rows.where(F.size("embedding") == lengths["length"]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.first("is_query").alias("is_query"))
 
-    chosen = rows.select("embedding", "vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["embedding"]
-    known = np.unique(np.stack(chosen.to_list()), axis=0)
+    known = np.unique(np.stack(_sampled(rows, sample)), axis=0)
     rng = np.random.default_rng(seed)
     parts = max(1, min(parts, len(known) // 100))
     known, held = np.split(rng.permutation(known), [len(known) - len(known) // 10])

@@ -28,7 +28,7 @@ def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
     for k in range(0, len(vectors), 100):
         scores = vectors[k : k + 100] @ vectors.T
         scores[np.arange(len(scores)), np.arange(k, k + len(scores))] = -np.inf
-        out.append(np.argpartition(-scores, degree - 1, axis=1)[:, :degree])
+        out.append(np.argpartition(-scores, degree - 1, axis=1)[:, :degree].copy())  # a view would keep the whole block
     return np.concatenate(out)
 
 
@@ -105,7 +105,7 @@ def probes_needed(router: Router, known: np.ndarray, held: np.ndarray, parts: in
     """Parts to search so that vectors the router has not seen find ``recall`` of their neighbours in the sample."""
     if parts == 1 or not len(held):
         return parts
-    near = np.concatenate([np.argpartition(-(held[k : k + 100] @ known.T), count - 1, axis=1)[:, :count] for k in range(0, len(held), 100)])
+    near = np.concatenate([np.argpartition(-(held[k : k + 100] @ known.T), count - 1, axis=1)[:, :count].copy() for k in range(0, len(held), 100)])
     place = np.argsort(router.parts(held, parts), axis=1)  # of each part in a query's order
     places = np.take_along_axis(place, router.parts(known, 1)[:, 0][near], axis=1)
     return int(np.sort(places, axis=None)[int(np.ceil(recall * places.size)) - 1]) + 1

@@ -81,6 +81,13 @@ def chunk_keys(signature: Column) -> Column:
     return F.explode(F.array(*keys))
 
 
+def first_key(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Place of the first key that a signature shares with each of the others, which share one at least."""
+    differs = (others != one).reshape(-1, VALUES // CHUNK, CHUNK)
+    rest = differs.sum(2, keepdims=True) - differs  # differences besides the value left out
+    return (rest == 0).reshape(-1, VALUES).argmax(1)
+
+
 def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have a similarity of at least ``percent`` per cent."""
 
@@ -117,8 +124,9 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
     """Pairs (a, b) of one key, but of different components, that may be similar enough.
 
     With ``closest`` a node is paired only with the closest of the nodes before it.
+    Otherwise a pair is compared at the first key that it shares, and nowhere else.
 
-    ``nodes`` has key, nodes (rows of the key), node, component, n and long.
+    ``nodes`` has key, nodes (rows of the key), node, component, n, signature and long.
     A key with many nodes is split into blocks, and each pair of blocks is
     compared by itself.
     """
@@ -129,14 +137,17 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         found: list[tuple] = []
-        for (_, low, high), group in groupby(rows, key=lambda row: row[:3]):
-            _, _, _, block, node, component, n, long = zip(*group)
+        for (key, low, high), group in groupby(rows, key=lambda row: row[:3]):
+            _, _, _, block, node, component, n, short, long = zip(*group)
             values = np.frombuffer(b"".join(long), np.uint8).reshape(-1, LONG)
+            signatures = np.frombuffer(b"".join(short), "<u2").reshape(-1, VALUES)
             block, component, n = np.array(block), np.unique(component, return_inverse=True)[1], np.array(n)
             for k in range(1, len(node)):
                 near = (component[:k] != component[k]) & (100 * np.minimum(n[:k], n[k]) >= percent * np.maximum(n[:k], n[k]))
                 near &= (block[:k] != block[k]) | (low == high)
                 at = np.flatnonzero(near)
+                if not closest:
+                    at = at[first_key(signatures[k], signatures[at]) == key[0]]
                 distance = np.count_nonzero(values[at] != values[k], axis=1)
                 limit = min(furthest, distance.min(initial=LONG)) if closest else furthest
                 at = at[distance <= limit][: 1 if closest else None]
@@ -149,7 +160,7 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
 
     blocks = F.ceil(F.col("nodes") / BLOCK).cast("int")
     cells = nodes.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    cells = cells.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "n", "long")
+    cells = cells.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "n", "signature", "long")
     kind, node_type = nodes.schema["node"].dataType.simpleString(), to_arrow_type(nodes.schema["node"].dataType)
     dealt = cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     return dealt.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
@@ -191,8 +202,8 @@ def near_copies(documents: DataFrame, *, size: int = 5, percent: int = 80) -> Da
     for closest in (True, False):
         grouped = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes")).where("low < high")
-        apart = grouped.join(split, "key").join(described.select(F.col("doc_id").alias("node"), "n", "long"), "node")
-        pairs = close_pairs(apart.select("key", "nodes", "node", "component", "n", "long"), percent, closest=closest)
+        apart = grouped.join(split, "key").join(described.select(F.col("doc_id").alias("node"), "n", "long"), "node").join(nodes.select("node", "signature"), "node")
+        pairs = close_pairs(apart.select("key", "nodes", "node", "component", "n", "signature", "long"), percent, closest=closest)
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         links = cut_lineage(links.unionAll(similar(pairs, texts, size, percent)))
         tried = tried.unionAll(pairs)

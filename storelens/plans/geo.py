@@ -51,8 +51,8 @@ def country_summary(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 def regional_demand(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Median installs per (genre, country) for the leading genres; gaps are 0.
 
-    The full grid comes from a pivot over the countries present, unpivoted
-    back to rows.
+    Every leading genre gets a row for each country present; the country
+    codes are few, so their list is one value inside the plan.
     """
     cs = inputs.table(spark, data_dir, "country_stats").select("app_id", "country", "min_installs")
     genres = inputs.table(spark, data_dir, "store_listings").where(F.col("genre").isNotNull()) \
@@ -60,17 +60,12 @@ def regional_demand(spark: SparkSession, data_dir: str, k: int = 15) -> DataFram
     joined = cs.join(genres, "app_id", "inner")
     top = (joined.groupBy("genre").agg(F.countDistinct("app_id").alias("_apps"))
            .orderBy(F.col("_apps").desc(), F.col("genre")).limit(k).select("genre"))
-    countries = sorted(r["country"] for r in joined.select("country").distinct().collect()
-                       if r["country"] is not None)
-    rows = joined.join(F.broadcast(top), "genre", "left_semi")
-    wide = rows.groupBy("genre").pivot("country", countries).agg(F.median("min_installs"))
-    wide = top.join(wide, "genre", "left")
-    if not countries:
-        return wide.select("genre", F.lit(None).cast("string").alias("country"),
-                           F.lit(0.0).alias("median_installs"), F.lit(0.0).alias("heat")).where(F.lit(False))
-    long = wide.unpivot(["genre"], countries, "country", "median_installs")
+    countries = joined.agg(F.collect_set("country")).scalar()
+    grid = top.select("genre", F.explode(countries).alias("country"))
+    medians = joined.join(F.broadcast(top), "genre", "left_semi").groupBy("genre", "country").agg(
+        F.median("min_installs").alias("median_installs"))
     med = F.coalesce(F.col("median_installs").cast("double"), F.lit(0.0))
-    return long.select("genre", "country", med.alias("median_installs"),
+    return grid.join(medians, ["genre", "country"], "left").select("genre", "country", med.alias("median_installs"),
                        F.log10(med + 1.0).alias("heat"))
 
 
@@ -139,11 +134,14 @@ def country_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the discovery signals."""
     sig = _signals(spark, data_dir)
+    # Counted per keyword first, so that no task holds every keyword.
+    used = sig.where(F.col("keyword").isNotNull()).groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
+    top = used.agg(F.min_by("keyword", F.struct(-F.col("n"), "keyword"))).scalar()
     return sig.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("app_id").alias("n_apps"),
                    F.countDistinct("keyword").alias("n_keywords"),
                    F.countDistinct("country").alias("n_countries"),
                    F.countDistinct("source").alias("n_sources"),
-                   F.coalesce(F.mode("keyword", True), F.lit("N/A")).alias("top_keyword"))
+                   F.coalesce(top, F.lit("N/A")).alias("top_keyword"))
 
 
 def country_genre_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +173,9 @@ def keyword_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_apps"), F.median("min_installs").alias("median_installs"),
         F.avg("score").alias("avg_score"))
     quality = F.log10(F.col("median_installs") + 1.0) * F.col("avg_score")
-    per = per.withColumn("quality", quality)
-    w = Window.orderBy(F.col("quality").desc_nulls_last(), F.col("keyword"))
-    return per.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = ingest.ordered_positions(per.withColumn("quality", quality),
+                                      [F.col("quality").desc_nulls_last(), F.col("keyword")], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def content_rating_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,10 +103,9 @@ def prolific_developers(spark: SparkSession, data_dir: str, min_apps: int = 50)
         F.count(F.lit(1)).alias("app_count"), F.avg("score").alias("avg_score"),
         F.avg("min_installs").alias("mean_installs"), F.sum("reviews").alias("total_reviews"))
     per = per.where(F.col("app_count") >= min_apps)
-    w = Window.orderBy(F.col("app_count").desc(), F.col("developer"))
-    return per.select("developer", "app_count", "avg_score", "mean_installs", "total_reviews",
-                      (F.col("avg_score") < 3.0).alias("below_3"),
-                      F.row_number().over(w).cast("int").alias("rank"))
+    ranked = ordered_positions(per, [F.col("app_count").desc(), F.col("developer")], "rank")
+    return ranked.select("developer", "app_count", "avg_score", "mean_installs", "total_reviews",
+                         (F.col("avg_score") < 3.0).alias("below_3"), F.col("rank").cast("int").alias("rank"))
 
 
 SIZE_CLASS_EDGES = [1, 2, 6, 21, None]

@@ -6,6 +6,7 @@ import tempfile
 from storelens.operators.ingest import dedupe_signals
 from storelens.sources.schemas import COUNTRY_STATS, CRAWL_QUEUE, DETAIL_PAYLOADS, SIGHTINGS, STORE_LISTINGS
 from storelens.streaming import signals as stream
+from storelens.streaming.batches import read_batches, write_batch
 from storelens.streaming.listings import listings_stream
 
 
@@ -70,3 +71,15 @@ def test_listings_survive_a_restart(spark):
         found.append(sorted(r.app_id for r in state.current_listings(spark).collect()))
     assert found == [["com.a.first"], ["com.a.first", "com.b.second"]]
     assert state.current_country_stats(spark).count() == 2
+
+
+def test_readers_skip_writes_that_never_finished(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([("a",), ("b",)], "app_id string")
+    assert read_batches(spark, root, "apps", rows.schema).count() == 0
+    # A write that stopped half-way: some of the rows, under an attempt that sorts first.
+    rows.limit(1).write.parquet(f"{root}/apps/batch_id=0/attempt=0")
+    assert read_batches(spark, root, "apps", rows.schema).count() == 0
+    write_batch(rows, root, "apps", 0)
+    write_batch(rows, root, "apps", 0)
+    assert sorted(r.app_id for r in read_batches(spark, root, "apps", rows.schema).collect()) == ["a", "b"]

@@ -49,12 +49,17 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
 
 
 class LanguageModel:
-    """Follow-the-regularised-leader with elastic-net penalties, then one temperature."""
+    """Follow-the-regularised-leader with elastic-net penalties, then one temperature.
+
+    ``sizes`` says how many documents each language has. The rows to learn
+    from hold rare languages more often than that; ``offsets`` undoes this.
+    """
 
     def __init__(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, names: list[str], weights: np.ndarray,
-                 *, epochs: int = 3, rate: float = 0.5, l1: float = 0.02, l2: float = 1.0, seed: int = 1) -> None:
+                 sizes: np.ndarray, *, epochs: int = 3, rate: float = 0.5, l1: float = 0.02, l2: float = 1.0, seed: int = 1) -> None:
         self.names, self.inverse, self.temperature = names, weights, 1.0
         classes = len(names)
+        self.offsets = np.log(sizes / np.bincount(labels, minlength=classes))
         z, n = np.zeros((GRAMS, classes)), np.zeros((GRAMS, classes))
 
         def solved(at: np.ndarray) -> np.ndarray:
@@ -91,7 +96,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         if not has_letter(text):
             return UNKNOWN, 0.0
-        chances = _softmax(self.logits(*_sparse(text)) / self.temperature)
+        chances = _softmax(self.logits(*_sparse(text)) / self.temperature + self.offsets)
         best = int(np.argmax(chances))
         return self.names[best], float(chances[best])
 
@@ -112,17 +117,19 @@ def language_scorer(documents: DataFrame, *, sample: int = 8_000) -> Column:
 
     ``documents`` (doc_id, text, lang) are the rows to learn from. Document
     frequencies cover them all; the regression uses at most ``sample`` of
-    those with a language. NULL texts and texts without a letter are ``und``
+    those with a language, some of each language. NULL texts and texts without a letter are ``und``
     with score 0, as is every text when nothing can be learned.
     """
-    texts = training_texts(documents, documents.select("doc_id", F.col("lang").alias("label")), sample).toPandas()
+    chosen, sizes = training_texts(documents, documents.select("doc_id", F.col("lang").alias("label")), sample)
+    texts = chosen.toPandas()
     texts = texts[texts["text"].map(has_letter)]
     model = None
     if len(texts):
         found, total = document_frequencies(documents)
         names = sorted(texts["label"].unique())
         labels = texts["label"].map({name: k for k, name in enumerate(names)}).to_numpy()
-        model = LanguageModel([_sparse(t) for t in texts["text"]], labels, names, np.log((1 + total) / (1 + found)) + 1)
+        inverse = np.log((1 + total) / (1 + found)) + 1
+        model = LanguageModel([_sparse(t) for t in texts["text"]], labels, names, inverse, np.array([sizes[name] for name in names]))
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(column: pd.Series) -> pd.DataFrame:

@@ -7,15 +7,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def training_texts(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Texts and labels of at most ``limit`` labelled documents, in a fixed random order.
+def training_texts(documents: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, dict]:
+    """Texts and labels of at most ``limit`` labelled documents, and how many documents have each label.
 
     ``labels`` has ``doc_id`` and ``label``; NULL labels are ignored, and a
-    document with several labels has the largest.
+    document with several labels has the largest. Rare labels come whole, and
+    the common ones share what is left in equal parts, each in the order of
+    its doc_id hashes. Every label has a text, even beyond ``limit``.
     """
     known = labels.select("doc_id", "label").na.drop().groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
+    known = known.withColumn("hash", F.xxhash64("doc_id"))
+    found = known.groupBy("label").agg(F.count("*").alias("size"), F.min("hash").alias("first")).collect()
+    sizes = {row["label"]: row["size"] for row in found}
+    parts = quotas(sizes, limit)
+    kind = f"label {known.schema['label'].dataType.simpleString()}, first long, thinning double"
+    shares = documents.sparkSession.createDataFrame([(y, first, n / parts[y]) for y, n, first in found], kind)
+    # The k-th of n evenly spread hashes comes at about k / quota, so one order over all labels fills each quota.
+    place = (F.col("hash") / 2.0**64 + 0.5) * F.col("thinning")
+    place = F.when((F.col("thinning") <= 1) | (F.col("hash") == F.col("first")), -1.0).otherwise(place)
+    chosen = known.join(F.broadcast(shares), "label").orderBy(place, "hash", "doc_id").limit(max(limit, len(sizes))).select("doc_id", "label")
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return texts, sizes
+
+
+def quotas(sizes: dict, limit: int) -> dict:
+    """Equal parts of ``limit`` for all labels, at least 1; what small labels leave goes to the larger ones."""
+    out, left = {}, limit
+    for k, label in enumerate(sorted(sizes, key=sizes.get)):
+        out[label] = min(sizes[label], max(1, left // (len(sizes) - k)))
+        left -= out[label]
+    return out
 
 
 def some_texts(documents: DataFrame, limit: int) -> DataFrame:

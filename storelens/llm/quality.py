@@ -88,16 +88,16 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, *, sample: int = 10_
     ``documents`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1) are the
     rows to learn from. At most ``sample`` labelled and ``sample`` unlabelled
     texts are used. Positives are the texts labelled 1; the class prior is
-    their share among the labelled texts, which are taken for a random sample.
+    their share among all labelled texts, which are taken for a random sample.
     NULL texts score as empty ones. Without positives every score is 0.5.
     """
-    known = training_texts(documents, labels, sample)
+    known, sizes = training_texts(documents, labels, sample)
     rows = known.select("label", shape_bytes("text").alias("x")).toPandas()
     good = rows[rows["label"] == 1]["x"]
     others = vectors(some_texts(documents, sample), shape_bytes("text"))
     if not len(good) or not len(others):
         return F.lit(0.5)
-    model = QualityModel(np.stack([np.frombuffer(x, np.float32) for x in good]), others, len(good) / len(rows))
+    model = QualityModel(np.stack([np.frombuffer(x, np.float32) for x in good]), others, sizes[1] / sum(sizes.values()))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

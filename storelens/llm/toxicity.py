@@ -89,14 +89,19 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, *, sample: int = 12
     """Learn toxicity from labelled texts; returns the score of column ``text``, from 0 to 1.
 
     ``documents`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1) are the
-    rows to learn from; at most ``sample`` labelled texts are used. NULL and
-    empty texts have no terms and get the score of the bias alone. Without
+    rows to learn from; at most ``sample`` labelled texts are used, half
+    of them toxic if there are enough. NULL and empty texts have no terms and get the score of the bias alone. Without
     labelled texts every score is 0.
     """
-    rows = training_texts(documents, labels, sample).select("label", hashed_terms("text").alias("x")).toPandas()
+    texts, sizes = training_texts(documents, labels, sample)
+    rows = texts.select("label", hashed_terms("text").alias("x")).toPandas()
     if not len(rows):
         return F.lit(0.0)
     model = FactorizationMachine([np.frombuffer(x, np.uint32) for x in rows["x"]], rows["label"].to_numpy(np.float64))
+    taken = rows["label"].value_counts()
+    if len(taken) == 2:
+        # The sample holds the rarer class more often than all labelled texts do.
+        model.bias += np.log(sizes[1] / taken[1]) - np.log(sizes[0] / taken[0])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from storelens.llm.language import language_scorer
+from storelens.llm.learning import quotas, training_texts
 from storelens.llm.quality import quality_scorer
 from storelens.llm.toxicity import toxicity_scorer
 
@@ -62,3 +63,34 @@ def test_language_of_unseen_texts(spark):
     assert sum(found[k].lang_pred == lang for k, _, lang in rows[300:]) >= 0.97 * 150
     assert all(found[k].lang_pred == "und" for k in (9001, 9002, 9003)) and found[9004].lang_pred in letters
     assert scores(docs.limit(1), language_scorer(docs.where(F.lit(False))))[0].lang_pred == "und"
+
+
+def test_rare_language_is_learned_from_a_small_sample(spark):
+    rng = random.Random(4)
+    letters = {"aa": "abcdeé", "bb": "cdefgh", "cc": "жзийкл"}
+    say = lambda lang: " ".join("".join(rng.choice(letters[lang]) for _ in range(5)) for _ in range(20))
+    langs = ["aa", "bb"] * 4000 + ["cc"] * 5
+    docs = frame(spark, [(k, say(lang), lang) for k, lang in enumerate(langs)])
+    unseen = frame(spark, [(k, say(lang), None) for k, lang in enumerate(sorted(letters) * 20)])
+    found = scores(unseen, language_scorer(docs, sample=300))
+    assert sum(found[k].lang_pred == lang for k, lang in enumerate(sorted(letters) * 20)) >= 58
+
+
+def test_rare_toxic_texts_are_learned_from_a_small_sample(spark):
+    rng = random.Random(5)
+    say = lambda toxic: " ".join([f"w{rng.randrange(300)}" for _ in range(30)] + ["Blargh!"] * toxic)
+    docs = frame(spark, [(k, say(k % 100 == 0), None) for k in range(6000)])
+    marks = docs.select("doc_id", (F.col("doc_id") % 100 == 0).cast("int").alias("label"))
+    unseen = frame(spark, [(k, say(k % 2), None) for k in range(100)])
+    found = scores(unseen, toxicity_scorer(docs, marks, sample=300))
+    assert all((found[k] >= 0.3) == k % 2 for k in range(100))
+
+
+def test_training_texts_hold_every_label(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "CASE WHEN id < 3 THEN 'rare' WHEN id < 1000 THEN 'some' ELSE 'most' END AS label")
+    texts, sizes = training_texts(docs, docs.unionAll(docs.limit(10)), 203)
+    taken = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    assert sizes == {"rare": 3, "some": 997, "most": 4000}
+    assert taken["rare"] == 3 and sum(taken.values()) == 203 and min(taken["some"], taken["most"]) > 70
+    assert quotas({"a": 1, "b": 50, "c": 900}, 61) == {"a": 1, "b": 30, "c": 30}
+    assert {r.label for r in training_texts(docs, docs, 1)[0].collect()} == set(sizes)

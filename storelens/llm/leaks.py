@@ -153,15 +153,16 @@ def benchmark_matches(
     ``block_words`` words, with one scan of the documents for each.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
+    blocks = [spark.sparkContext.broadcast(Passages(items, window)) for items in _blocks(benchmark, block_words)]
+    text = F.col("text").cast("string")
+    # Rows of several scans meet again by doc_id and text, since different texts can share a doc_id.
+    key = F.col("doc_id") if len(blocks) == 1 else F.struct("doc_id", F.md5(text).alias("digest"))
+    rows = documents.select(key.alias("id"), text.alias("text"))
     kind = f"id {rows.schema['id'].dataType.simpleString()}, n_words long, n_hit long, items array<string>, matches array<{MATCH}>"
-    parts = []
-    for items in _blocks(benchmark, block_words):
-        shared = spark.sparkContext.broadcast(Passages(items, window))
-        parts.append(rows.mapInArrow(_search(lambda shared=shared: shared.value, shard_words), kind))
+    parts = [rows.mapInArrow(_search(lambda shared=shared: shared.value, shard_words), kind) for shared in blocks]
     if len(parts) == 1:
         return parts[0].withColumnRenamed("id", "doc_id")
-    return _merged(parts).withColumnRenamed("id", "doc_id")
+    return _merged(parts).select("id.doc_id", "n_words", "n_hit", "items", "matches")
 
 
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[dict[tuple[bytes, ...], list[str]]]:
@@ -182,7 +183,7 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[dict[tuple[bytes
 
 
 def _merged(parts: list[DataFrame]) -> DataFrame:
-    """One row per document from the rows that each block gave it."""
+    """One row per document row from the rows that each block gave it."""
     every = parts[0]
     for part in parts[1:]:
         every = every.unionAll(part)

@@ -64,3 +64,11 @@ def test_repeated_rows_and_empty_tables(spark):
     assert [r.n_words for r in benchmark_matches(docs.where("doc_id = 2"), items.limit(0)).collect()] == [1]
     assert benchmark_matches(docs.limit(0), items).count() == 0
     assert sorted(r.doc_id or 0 for r in without_leaks(docs, items).collect()) == [0, 2]
+
+
+def test_texts_that_share_an_id_keep_their_own_matches(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "x y z"), (None, "a b q"), (None, "p q r"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "a b"), ("j", "y z")], "item_id string, text string")
+    for block in (100, 2):
+        got = sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in benchmark_matches(docs, items, block_words=block).collect())
+        assert got == [(0, 0, 0, []), (0, 3, 0, []), (0, 3, 2, ["i"]), (1, 3, 2, ["i"]), (1, 3, 2, ["j"])]

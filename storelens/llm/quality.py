@@ -82,6 +82,24 @@ class QualityModel:
         return sigmoid(self._forward((features - self.mean) / self.scale)[1].astype(np.float64))
 
 
+def positive_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimate the share of positives among unlabelled features, without any negatives.
+
+    A model learned from every other row orders the rest. Above each score lie
+    parts of the positives and of the unlabelled rows. If only positives lie
+    there, the ratio of the parts is the share sought; where others mix in, it
+    is higher. So the least ratio counts, with a margin for small parts.
+    """
+    halves = [(x[::2], x[1::2] if len(x) > 1 else x) for x in (positive, unlabelled)]
+    model = QualityModel(halves[0][0], halves[1][0], 0.5)
+    good, mixed = (np.sort(model.score(x)) for _, x in halves)
+    at = np.unique(good)
+    good_part, mixed_part = (1 - np.searchsorted(x, at) / len(x) for x in (good, mixed))
+    margin = np.sqrt(np.log(40) / 2) * (len(good) ** -0.5 + len(mixed) ** -0.5)
+    best = np.argmin((mixed_part + margin) / good_part)
+    return float(np.clip(mixed_part[best] / good_part[best], 0.001, 1))
+
+
 def quality_scorer(documents: DataFrame, labels: DataFrame, *, sample: int = 10_000) -> Column:
     """Learn what good text looks like; returns the score of column ``text``, from 0 to 1.
 
@@ -89,6 +107,7 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, *, sample: int = 10_
     rows to learn from. At most ``sample`` labelled and ``sample`` unlabelled
     texts are used. Positives are the texts labelled 1; the class prior is
     their share among all labelled texts, which are taken for a random sample.
+    Without negatives it is estimated from positives and unlabelled texts.
     NULL texts score as empty ones. Without positives every score is 0.5.
     """
     known, sizes = training_texts(documents, labels, sample)
@@ -97,7 +116,9 @@ def quality_scorer(documents: DataFrame, labels: DataFrame, *, sample: int = 10_
     others = vectors(some_texts(documents, sample), shape_bytes("text"))
     if not len(good) or not len(others):
         return F.lit(0.5)
-    model = QualityModel(np.stack([np.frombuffer(x, np.float32) for x in good]), others, sizes[1] / sum(sizes.values()))
+    positive = np.stack([np.frombuffer(x, np.float32) for x in good])
+    prior = sizes[1] / sum(sizes.values()) if len(sizes) > 1 else positive_share(positive, others)
+    model = QualityModel(positive, others, prior)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

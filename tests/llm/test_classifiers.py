@@ -50,6 +50,10 @@ def test_quality_learns_from_good_and_unlabelled_texts(spark):
     assert sum((found[k] >= 0.5) == bool(y) for k, y in labels[900:]) >= 0.97 * 300
     assert all(0 <= s <= 1 for s in found.values())
 
+    trusted = marks.where("doc_id < 900 AND label = 1 AND doc_id % 3 = 0")
+    found = scores(docs, quality_scorer(docs.where("doc_id < 900"), trusted))
+    assert sum((found[k] >= 0.5) == bool(y) for k, y in labels[900:]) >= 0.97 * 300
+
 
 def test_language_of_unseen_texts(spark):
     rng = random.Random(3)

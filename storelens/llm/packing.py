@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from unicodedata import is_normalized
 
@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import text_bytes
+from storelens.llm.texts import slices, text_bytes
 
 PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -152,15 +152,16 @@ def pack_documents(
     *,
     capacity: int = 2048,
     end: int = 1,
-    block: int = 512,
+    block: int = 128,
 ) -> DataFrame:
     """Pack tokenized documents into sequences of at most ``capacity`` tokens.
 
     ``documents`` needs ``doc_id`` and ``text``; ``tokenizer`` is the path of a
     tokenizer file that every executor can read, whose tokens never cross
     white space. A document is its token ids followed by ``end``; NULL and
-    empty texts are that id alone. Blocks of ``block`` neighbouring documents
-    share sequences, so nothing is shuffled and memory stays bounded.
+    empty texts are that id alone. Neighbouring documents share sequences, in
+    blocks that end once their tokens fill ``block`` sequences, so nothing is
+    shuffled and memory stays bounded.
 
     Returns a row per piece: doc_id, start (ids of its document before it),
     length, doc_tokens, sequence_id, offset in the sequence, and ids (binary,
@@ -170,8 +171,7 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared_tokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 32
-        for ids, texts in _blocks(batches, block):
-            coded = words.encode(texts, end)
+        for ids, coded in _blocks(batches, lambda texts: words.encode(texts, end), block * capacity):
             rows = []
             for window in packed([len(x) // 4 for x in coded], capacity):
                 offset = 0
@@ -186,20 +186,19 @@ def pack_documents(
     return rows.mapInArrow(pack, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[bytes | None]]]:
-    """Ids and texts of ``size`` rows at a time, across batches."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        while batch.num_rows:
-            taken = batch.slice(0, size - sum(b.num_rows for b in held))
-            held.append(taken)
-            batch = batch.slice(taken.num_rows)
-            if sum(b.num_rows for b in held) == size:
-                yield _joined(held)
-                held = []
-    if held:
-        yield _joined(held)
-
-
-def _joined(held: list[pa.RecordBatch]) -> tuple[pa.Array, list[bytes | None]]:
-    return pa.concat_arrays([b.column(0) for b in held]), [t for b in held for t in text_bytes(b.column(1))]
+def _blocks(batches: Iterable[pa.RecordBatch], encode: Callable[[list[bytes | None]], list[bytes]], tokens: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Ids and encoded texts of neighbouring rows, cut after the row that brings a block to ``tokens`` tokens."""
+    ids: list[pa.Array] = []
+    coded: list[bytes] = []
+    size = 0
+    for batch in slices(batches):
+        first = 0
+        for k, own in enumerate(encode(text_bytes(batch.column(1))), 1):
+            coded.append(own)
+            size += len(own) // 4
+            if size >= tokens:
+                yield pa.concat_arrays([*ids, batch.column(0).slice(first, k - first)]), coded
+                ids, coded, size, first = [], [], 0, k
+        ids.append(batch.column(0).slice(first))
+    if coded:
+        yield pa.concat_arrays(ids), coded

@@ -2,6 +2,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from storelens.llm.packing import WordTokenizer, differencing, pack_documents, packed
 
@@ -58,3 +59,10 @@ def test_direct_words_get_the_ids_of_the_whole_tokenizer():
     texts = [" ".join("".join(rng.choice(letters) for _ in range(rng.randrange(1, 7))) for _ in range(40)) for _ in range(60)]
     got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts], 1)]
     assert got == [[*words.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
+def test_short_texts_fill_their_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", "'the cat' AS text")
+    used = [r.n for r in pack_documents(docs, path).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert len(used) == -(-sum(used) // 2048)

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.bytepairs import decode_ids, encode_texts, read_ranks
 from storelens.llm.language import language_scorer
 from storelens.llm.leaks import benchmark_matches
 from storelens.llm.nearcopies import near_copies
@@ -103,3 +104,11 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs are at least 80 per cent alike."""
     return near_copies(_table(spark, data_dir, "documents"), size=4, percent=80)
+
+
+def byte_level_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the byte-level token ids of every document and of the bytes that they decode to."""
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    rows = decode_ids(encode_texts(_table(spark, data_dir, "documents"), ranks), ranks)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return rows.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

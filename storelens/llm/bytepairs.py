@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, groupby, islice
+from itertools import count, groupby
 
 import numpy as np
 import pandas as pd
@@ -37,7 +37,7 @@ from storelens.session import checkpoint_path
 #: How the byte-level vocabularies cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after which a block is closed, and buckets that its pre-tokens are dealt to.
-BLOCK, BUCKETS = 24_000_000, 1024
+BLOCK, BUCKETS = 12_000_000, 1024
 #: Pre-tokens that a task remembers the ids of.
 REMEMBER = 2_000_000
 #: Between pre-tokens; no UTF-8 text has this byte.
@@ -155,9 +155,9 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], *, pattern: str
             table: list[bytes] = [b""] * len(order)
             for place, start, end in zip(order.tolist(), (ends - sizes).tolist(), ends.tolist()):
                 table[place] = ids[start:end].tobytes()
-            tokens = map(table.__getitem__, _unpacked(text["positions"]).tolist())
             docs += text["docs"]
-            out += [b"".join(islice(tokens, length)) for length in text["lengths"]]
+            places_of_texts = np.split(_unpacked(text["positions"]), np.cumsum(text["lengths"])[:-1])
+            out += [b"".join(map(table.__getitem__, places.tolist())) for places in places_of_texts]
         return pa.table([pa.array(docs, kind), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
     texts = spark.read.parquet(path).drop("words")

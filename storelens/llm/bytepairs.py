@@ -18,6 +18,7 @@ import base64
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, groupby
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -102,6 +103,16 @@ def _blocks(rows: DataFrame, pattern: str, size: int) -> DataFrame:
     return rows.mapInArrow(cut, f"block long, docs array<{doc}>, lengths array<int>, positions binary, buckets binary, words array<binary>")
 
 
+def _stored(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks, stored once and read for two uses; bucketed, so that what is joined to them comes to where they are."""
+    spark, name = blocks.sparkSession, f"blocks_{uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.option("path", checkpoint_path(spark, name)).bucketBy(parts, "block").saveAsTable(name)
+    both = spark.table(name), spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name alone; the files stay
+    return both
+
+
 def _encoded(words: DataFrame, ranks: dict[bytes, int], pattern: str) -> DataFrame:
     """Ids of the words that each block has in each bucket: block, bucket, sizes and ids."""
 
@@ -138,11 +149,9 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], *, pattern: str
     per row. NULL and empty texts have empty ``ids``. Repeated rows, and rows that
     share a doc_id or have none, each get their result.
     """
-    spark = documents.sparkSession
     rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    path = checkpoint_path(spark, "bytepairs")
-    _blocks(rows, pattern, block).write.parquet(path)
-    words = spark.read.parquet(path).select("block", F.posexplode("words").alias("bucket", "words")).where("words IS NOT NULL")
+    texts, blocks = _stored(_blocks(rows, pattern, block))
+    words = blocks.select("block", F.posexplode("words").alias("bucket", "words")).where("words IS NOT NULL")
     found = _encoded(words.withColumn("bucket", F.col("bucket").cast("long")), ranks, pattern)
     kind = to_arrow_type(rows.schema["doc_id"].dataType)
 
@@ -160,9 +169,8 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], *, pattern: str
             out += [b"".join(map(table.__getitem__, places.tolist())) for places in places_of_texts]
         return pa.table([pa.array(docs, kind), pa.array(out, pa.binary())], ["doc_id", "ids"])
 
-    texts = spark.read.parquet(path).drop("words")
     doc = rows.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(assemble, f"doc_id {doc}, ids binary")
+    return texts.drop("words").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(assemble, f"doc_id {doc}, ids binary")
 
 
 def decode_ids(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

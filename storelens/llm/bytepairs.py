@@ -21,7 +21,6 @@ from itertools import count, groupby
 from uuid import uuid4
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
@@ -30,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from storelens.llm.texts import slices
@@ -38,7 +38,7 @@ from storelens.session import checkpoint_path
 #: How the byte-level vocabularies cut a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters after which a block is closed, and buckets that its pre-tokens are dealt to.
-BLOCK, BUCKETS = 12_000_000, 1024
+BLOCK, BUCKETS = 8_000_000, 1024
 #: Pre-tokens that a task remembers the ids of.
 REMEMBER = 2_000_000
 #: Between pre-tokens; no UTF-8 text has this byte.
@@ -181,10 +181,13 @@ def decode_ids(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     An id that is no token stops the job.
     """
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    rows = rows.drop("decoded")
+    at = rows.columns.index("ids")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: token for token, rank in ranks.items()}
-        for batch in batches:
-            yield batch.map(lambda ids: None if ids is None else b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist())))
+        for batch in slices(batches, 200):
+            found = [None if ids is None else b"".join(map(token.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return rows.withColumn("decoded", decoded("ids"))
+    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", BinaryType())]))

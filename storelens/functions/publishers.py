@@ -40,4 +40,5 @@ def is_major(developer: str | Column, patterns: Column | list[str], mode: str =
     if mode not in around:
         raise ValueError(f"unknown match mode {mode!r}")
     before, after = around[mode]
-    return F.coalesce(F.rlike(dev, F.concat(F.lit(f"{before}(?:"), patterns, F.lit(f"){after}"))), F.lit(False))
+    # Unlike rlike, regexp_instr keeps a compiled expression that is no constant from row to row.
+    return F.coalesce(F.regexp_instr(dev, F.concat(F.lit(f"{before}(?:"), patterns, F.lit(f"){after}"))) > 0, F.lit(False))

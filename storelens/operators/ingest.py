@@ -68,22 +68,31 @@ def new_signals(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return fresh.join(known, "signal_key", "left_anti")
 
 
+def page_links(pages: DataFrame) -> DataFrame:
+    """Landed pages with the distinct valid app ids they link to, in text order, in place of their HTML.
+
+    ``app_ids`` is NULL where the page is missing.
+    """
+    linked = F.filter(F.regexp_extract_all("html", F.lit(PAGE_LINK), 1), lambda a: a.rlike(VALID_PACKAGE))
+    return pages.select("fetch_id", "page_no", "country", "category", "collection", "fetched_at",
+                        F.array_distinct(linked).alias("app_ids"))
+
+
 def extract_chart_signals(pages: DataFrame, limit: int = 200) -> DataFrame:
     """Ranked app sightings per chart fetch from landed HTML (collection page 1, then page 2).
 
     Columns: fetch_id, app_id, country, category, collection, chart_rank, discovered_at.
     """
-    usable = pages.where(F.col("page_no").isin(1, 2))
-    page1_ok = (usable.where((F.col("page_no") == 1) & F.col("html").isNotNull())
-                      .select("fetch_id").distinct())
-    found = (usable.join(page1_ok, "fetch_id", "left_semi").where(F.col("html").isNotNull())
-             .select("fetch_id", "page_no", "country", "category", "collection", "fetched_at",
-                     F.posexplode(F.regexp_extract_all("html", F.lit(PAGE_LINK), 1)).alias("pos", "app_id"))
-             .where(F.col("app_id").rlike(VALID_PACKAGE)))
+    fetch = Window.partitionBy("fetch_id")
+    # A window and not a join, which Spark would move below the extraction, where pages still have their HTML.
+    usable = (page_links(pages.where(F.col("page_no").isin(1, 2)))
+              .withColumn("_page1", F.max((F.col("page_no") == 1) & F.col("app_ids").isNotNull()).over(fetch)).where("_page1"))
+    found = usable.select("fetch_id", "page_no", "country", "category", "collection", "fetched_at",
+                          F.posexplode("app_ids").alias("pos", "app_id"))
     order = F.struct("page_no", "pos")
     first = found.groupBy("fetch_id", "app_id").agg(
         _first_by(order, ["page_no", "pos", "country", "category", "collection", "fetched_at"]).alias("_f"))
-    w = Window.partitionBy("fetch_id").orderBy("_f.page_no", "_f.pos")
+    w = fetch.orderBy("_f.page_no", "_f.pos")
     ranked = first.withColumn("chart_rank", F.row_number().over(w).cast("int")).where(F.col("chart_rank") <= limit)
     return ranked.select("fetch_id", "app_id", F.col("_f.country").alias("country"),
                          F.col("_f.category").alias("category"), F.col("_f.collection").alias("collection"),
@@ -150,6 +159,31 @@ def as_sightings(rows: DataFrame, source: str | None, id_base: int = 0) -> DataF
     return rows.select(*[cols[c].cast(SIGHTINGS[c].dataType).alias(c) for c in SIGNAL_COLUMNS])
 
 
+def latest_fetches(pages: DataFrame, searches: DataFrame, targets: DataFrame,
+                   landed: Column | bool = True) -> tuple[DataFrame, DataFrame]:
+    """Pages and searches of the latest fetch of each target, among those for which ``landed`` holds.
+
+    ``landed`` is a condition on ``fetched_at``; a chart fetch counts whole, by its latest page.
+    """
+    landed = F.lit(landed) if isinstance(landed, bool) else landed
+    blank = F.lit(None).cast("string")
+    charts = (pages.groupBy("fetch_id").agg(
+        F.first("country").alias("country"), F.first("category").alias("category"),
+        F.first("collection").alias("collection"), F.max("fetched_at").alias("fetched_at"))
+        .where(landed).withColumn("source", F.lit("chart_page")).withColumn("keyword", blank)
+        .withColumn("task_key", task_key()))
+    asked = searches.where(landed).select(
+        "search_id", "country", "keyword", "fetched_at", F.lit("search").alias("source"),
+        blank.alias("category"), blank.alias("collection")).withColumn("task_key", task_key())
+    used = []
+    for rows, fetched, key in ((pages, charts, "fetch_id"), (searches, asked, "search_id")):
+        latest = (fetched.join(targets.select("task_key"), "task_key", "left_semi").groupBy("task_key")
+                  .agg(F.max_by(key, F.struct("fetched_at", key)).alias(key)))
+        # One fetch for each target of the crawl plan, whose size doesn't depend on what has landed.
+        used.append(rows.join(F.broadcast(latest.select(key)), key, "left_semi"))
+    return used[0], used[1]
+
+
 # ---------------------------------------------------------------- queue and tasks
 
 
@@ -187,6 +221,12 @@ def latest_task_outcomes(attempts: DataFrame) -> DataFrame:
                       F.col("_w.completed_at").alias("completed_at"))
 
 
+def replace_task_outcomes(outcomes: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The outcome per target after a run: what the run recorded replaces what was known, whatever its time."""
+    new = recorded.withColumn("task_key", task_key()).select(*outcomes.columns)
+    return outcomes.join(new.select("task_key"), "task_key", "left_anti").unionByName(new)
+
+
 def expand_keywords(terms: DataFrame, countries: list[str] = COUNTRIES) -> DataFrame:
     """Ordered per-country keyword list: global, local, then each core with each modifier.
 
@@ -292,7 +332,7 @@ def pending_apps(queue: DataFrame, limit: int = 0) -> DataFrame:
 
 # ---------------------------------------------------------------- detail payloads
 
-# Payload keys and the JSON type each must have: string, integer, number, boolean or int_array.
+# Payload keys and the JSON type each must have; json_field has the types.
 PAYLOAD_FIELDS = [
     ("title", "title", "string"), ("installs", "installs", "string"),
     ("min_installs", "minInstalls", "integer"), ("max_installs", "maxInstalls", "integer"),
@@ -303,7 +343,16 @@ PAYLOAD_FIELDS = [
     ("content_rating", "contentRating", "string"), ("ad_supported", "adSupported", "boolean"),
     ("contains_ads", "containsAds", "boolean"), ("in_app_purchases", "inAppPurchases", "boolean"),
     ("updated", "updated", "integer"), ("version", "version", "string"),
-    ("histogram", "histogram", "int_array"), ("description", "description", "string"),
+    ("histogram", "histogram", "int_array"),
+]
+# Further columns of a listing that is stored for the first time.
+LISTING_FIELDS = [
+    ("description", "description", "string"), ("summary", "summary", "string"),
+    ("original_price", "originalPrice", "number"), ("developer_email", "developerEmail", "string"),
+    ("developer_website", "developerWebsite", "string"), ("categories", "categories", "category_list"),
+    ("screenshots", "screenshots", "text_list"), ("size", "size", "string"),
+    ("android_version", "androidVersion", "string"), ("recent_changes", "recentChanges", "string"),
+    ("sale", "sale", "boolean"),
 ]
 
 NORMALIZED_COLUMNS = ["seq", "app_id", "country", "fetched_at", "title", "installs", "min_installs",
@@ -331,9 +380,21 @@ def json_field(doc: Column, key: str, kind: str) -> Column:
     if kind == "int_array":
         return F.when(kind_of.rlike(r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|VOID)>$"),
                       F.try_variant_get(doc, path, "array<bigint>"))
+    if kind == "text_list":
+        return F.when(kind_of.rlike(r"^ARRAY<(STRING|VOID)>$"),
+                      _spaced(F.to_json(F.try_variant_get(doc, path, "array<string>"))))
+    if kind == "category_list":
+        objects = F.try_variant_get(doc, path, "array<struct<name: string, id: string>>")
+        return F.when(kind_of.rlike(r"^ARRAY<(OBJECT<.*>|VOID)>$"), _spaced(F.to_json(objects, {"ignoreNullFields": "false"})))
     raise ValueError(f"unknown JSON kind {kind!r}")
 
 
+def _spaced(json: Column) -> Column:
+    """JSON text with a space after each comma and colon that is not inside a string."""
+    rest_is_whole = r"""(?=[^"\\]*+(?:"(?:[^"\\]++|\\.)*+"[^"\\]*+)*+$)"""
+    return F.regexp_replace(json, "([,:])" + rest_is_whole, "$1 ")
+
+
 def json_has(doc: Column, key: str) -> Column:
     """True when ``key`` is present in the document, even with an explicit null."""
     return F.variant_get(doc, f"$.{key}", "variant").isNotNull()
@@ -345,39 +406,44 @@ def _document(landed: DataFrame, column: str) -> Column:
     return F.try_parse_json(column)
 
 
-def normalize_payloads(raw: DataFrame, keep_description: bool = False) -> DataFrame:
+def normalize_payloads(raw: DataFrame, whole: bool = False) -> DataFrame:
     """Typed listing columns from landed JSON payloads; one row per distinct seq with a payload.
 
     Each value must have its field's JSON type, else it is NULL. An absent
     key and an explicit null are told apart: an absent ``maxInstalls``
     takes ``realInstalls``, an absent ``inAppPurchases`` takes ``offersIAP``,
-    an absent ``containsAds`` is false.
+    an absent ``containsAds`` is false. ``whole`` adds the columns that only
+    new listings take from their payload; there an absent ``sale`` is false.
     """
-    landed = raw.where(F.col("payload").isNotNull()).dropDuplicates(["seq"])
+    landed = raw.where(F.col("payload").isNotNull())
     parsed = landed.select("seq", "app_id", "country", "fetched_at", _document(raw, "payload").alias("_doc"))
     doc = F.col("_doc")
-    typed = {name: json_field(doc, key, kind) for name, key, kind in PAYLOAD_FIELDS}
+    typed = {name: json_field(doc, key, kind) for name, key, kind in PAYLOAD_FIELDS + (LISTING_FIELDS if whole else [])}
     typed["max_installs"] = F.when(json_has(doc, "maxInstalls"), typed["max_installs"]) \
         .otherwise(json_field(doc, "realInstalls", "integer"))
     typed["contains_ads"] = F.when(json_has(doc, "containsAds"), typed["contains_ads"]).otherwise(F.lit(False))
     typed["in_app_purchases"] = F.when(json_has(doc, "inAppPurchases"), typed["in_app_purchases"]) \
         .otherwise(json_field(doc, "offersIAP", "boolean"))
-    names = NORMALIZED_COLUMNS[4:] + (["description"] if keep_description else [])
-    return parsed.select("seq", "app_id", "country", "fetched_at", *[typed[n].alias(n) for n in names])
+    if whole:
+        typed["sale"] = F.when(json_has(doc, "sale"), typed["sale"]).otherwise(F.lit(False))
+    names = NORMALIZED_COLUMNS[4:] + ([name for name, _, _ in LISTING_FIELDS] if whole else [])
+    rows = parsed.select("seq", "app_id", "country", "fetched_at", *[typed[n].alias(n) for n in names])
+    return rows.dropDuplicates(["seq"])
 
 
 def admit_by_installs(raw: DataFrame, min_installs: int = 100_000) -> DataFrame:
     """Per app, from its latest primary ('us') fetch: 'done', 'skipped_low_installs' or 'failed'."""
-    us = raw.where(F.col("country") == "us")
-    latest = us.groupBy("app_id").agg(_last_by(F.col("seq"), ["seq", "payload", "error", "fetched_at"]).alias("_r"))
-    inst = F.coalesce(json_field(_document(raw, "_r.payload"), "minInstalls", "integer"), F.lit(0))
-    ok = F.col("_r.payload").isNotNull()
-    status = (F.when(~ok, F.lit("failed")).when(inst < min_installs, F.lit("skipped_low_installs"))
+    installs = F.coalesce(json_field(_document(raw, "payload"), "minInstalls", "integer"), F.lit(0))
+    us = raw.where(F.col("country") == "us").select(
+        "app_id", "seq", "fetched_at", F.col("payload").isNotNull().alias("ok"), installs.alias("installs"),
+        F.substring("error", 1, ERROR_LIMIT).alias("error"))
+    latest = us.groupBy("app_id").agg(
+        _last_by(F.col("seq"), ["seq", "ok", "installs", "error", "fetched_at"]).alias("_r")).select("app_id", "_r.*")
+    status = (F.when(~F.col("ok"), F.lit("failed")).when(F.col("installs") < min_installs, F.lit("skipped_low_installs"))
               .otherwise(F.lit("done")))
     return latest.select(
-        "app_id", status.alias("status"), F.when(ok, inst).alias("min_installs"),
-        F.when(~ok, F.substring("_r.error", 1, ERROR_LIMIT)).alias("error"),
-        F.col("_r.fetched_at").alias("processed_at"), F.col("_r.seq").alias("seq"))
+        "app_id", status.alias("status"), F.when(F.col("ok"), F.col("installs")).alias("min_installs"),
+        F.when(~F.col("ok"), F.col("error")).alias("error"), F.col("fetched_at").alias("processed_at"), "seq")
 
 
 def _histogram_text(c: Column) -> Column:
@@ -387,9 +453,9 @@ def _histogram_text(c: Column) -> Column:
 def listing_batch(raw: DataFrame, admission: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
     """Normalized rows of the primary fetch used for each admitted ('done') app.
 
-    ``normalized`` may pass already parsed payloads (with description) to avoid a second parse.
+    ``normalized`` may pass already parsed whole payloads to avoid a second parse.
     """
-    norm = normalized if normalized is not None else normalize_payloads(raw, keep_description=True)
+    norm = normalized if normalized is not None else normalize_payloads(raw, whole=True)
     done = admission.where(F.col("status") == "done").select("app_id", "seq")
     return norm.join(done, ["app_id", "seq"], "inner")
 
@@ -399,32 +465,21 @@ VOLATILE = ["title", "installs", "min_installs", "max_installs", "score", "ratin
 
 def upsert_listings(listings: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert new apps whole; for known apps refresh only volatile fields and scraped_at."""
-    b = batch.select(
-        "app_id", *[F.col(c).alias(f"_b_{c}") for c in VOLATILE],
-        F.col("description").alias("_b_description"),
-        _histogram_text(F.col("histogram")).alias("_b_histogram"),
-        *[F.col(c).alias(f"_b_{c}") for c in ["price", "free", "currency", "developer", "developer_id",
-                                                "genre", "genre_id", "content_rating", "ad_supported",
-                                                "contains_ads", "in_app_purchases", "updated", "version"]],
-        F.col("fetched_at").alias("_b_scraped_at"), F.lit(True).alias("_in_batch"))
+    own = {"histogram": _histogram_text(F.col("histogram")), "scraped_at": F.col("fetched_at")}
+    b = batch.select("app_id", *[own.get(c, F.col(c)).alias(f"_b_{c}") for c in STORE_LISTING_COLUMNS if c != "app_id"],
+                     F.lit(True).alias("_in_batch"))
     s = listings.withColumn("_stored", F.lit(True))
     j = s.join(b, "app_id", "full_outer")
     stored, fresh = F.col("_stored").isNotNull(), F.col("_in_batch").isNotNull()
-    new_defaults = {"sale": F.lit(False)}
     out = []
-    for c in STORE_LISTING_COLUMNS:
-        if c == "app_id":
-            out.append(F.col("app_id"))
-            continue
-        batch_col = f"_b_{c}"
-        has_batch = batch_col in j.columns
-        new_val = F.col(batch_col) if has_batch else new_defaults.get(c, F.lit(None))
+    for c in STORE_LISTING_COLUMNS[1:]:
+        given = F.col(f"_b_{c}")
         if c in VOLATILE or c == "scraped_at":
-            val = F.when(fresh, new_val).otherwise(F.col(c))
+            val = F.when(fresh, given).otherwise(F.col(c))
         else:
-            val = F.when(stored, F.col(c)).otherwise(new_val)
+            val = F.when(stored, F.col(c)).otherwise(given)
         out.append(val.cast(listings.schema[c].dataType).alias(c))
-    return j.select(*out)
+    return j.select("app_id", *out)
 
 
 def country_batch(raw: DataFrame, admission: DataFrame, normalized: DataFrame | None = None) -> DataFrame:
@@ -434,24 +489,26 @@ def country_batch(raw: DataFrame, admission: DataFrame, normalized: DataFrame |
     return norm.join(done, "app_id", "left_semi")
 
 
-def append_country_stats(stats: DataFrame, batch: DataFrame, id_base: int) -> DataFrame:
-    """Add one row per new (app, country, day); the day's first write (smallest seq) wins.
+def new_country_stats(stats: DataFrame, batch: DataFrame, id_base: int) -> DataFrame:
+    """One row per new (app, country, day) of a batch, with an id above ``id_base``.
 
-    Existing rows are kept unchanged; new rows get ids above ``id_base``.
+    The day's first write (smallest seq) wins.
     """
     day = batch.withColumn("scrape_date", utc_date("fetched_at"))
     measures = ["installs", "min_installs", "score", "ratings", "reviews", "price", "free", "fetched_at"]
     first = day.groupBy("app_id", "country", "scrape_date").agg(
         _first_by(F.col("seq"), measures).alias("_f"))
     keys = ["app_id", "country", "scrape_date"]
-    new = first.join(stats.select(*keys), keys, "left_anti")
-    new_rows = new.select(
+    new_rows = first.join(stats.select(*keys), keys, "left_anti").select(
         (F.lit(id_base + 1) + F.monotonically_increasing_id()).alias("id"), "app_id", "country",
-        *[F.col(f"_f.{c}").alias(c) for c in ["installs", "min_installs", "score", "ratings", "reviews",
-                                              "price", "free"]],
+        *[F.col(f"_f.{c}").alias(c) for c in measures[:-1]],
         "scrape_date", F.col("_f.fetched_at").alias("scraped_at"))
-    typed = new_rows.select(*[F.col(c).cast(stats.schema[c].dataType).alias(c) for c in COUNTRY_STATS_COLUMNS])
-    return stats.select(*COUNTRY_STATS_COLUMNS).unionByName(typed)
+    return new_rows.select(*[F.col(c).cast(stats.schema[c].dataType).alias(c) for c in COUNTRY_STATS_COLUMNS])
+
+
+def append_country_stats(stats: DataFrame, batch: DataFrame, id_base: int) -> DataFrame:
+    """The measures after a batch: existing rows unchanged, and one more per new (app, country, day)."""
+    return stats.select(*COUNTRY_STATS_COLUMNS).unionByName(new_country_stats(stats, batch, id_base))
 
 
 def apply_status_updates(queue: DataFrame, admission: DataFrame) -> DataFrame:

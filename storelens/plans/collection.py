@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import task_key
 from storelens.operators import ingest as ops
 from storelens.plans import inputs
 from storelens.session import new_version, store
@@ -113,25 +112,9 @@ def discovery_run(spark: SparkSession, data_dir: str, limit: int = 200, hits: in
     existing sighting has) are returned; the run's sightings, queue counts
     and target outcomes are written as new versions.
     """
-    gaps = open_targets(spark, data_dir).select("task_key")
-    pages = inputs.table(spark, data_dir, "landed_pages")
-    fetches = (pages.groupBy("fetch_id").agg(
-        F.first("country").alias("country"), F.first("category").alias("category"),
-        F.first("collection").alias("collection"), F.max("fetched_at").alias("_at"))
-        .withColumn("source", F.lit("chart_page")).withColumn("keyword", F.lit(None).cast("string")))
-    latest_fetch = (fetches.withColumn("task_key", task_key())
-                    .join(gaps, "task_key", "left_semi")
-                    .groupBy("task_key").agg(F.max_by("fetch_id", F.struct("_at", "fetch_id")).alias("fetch_id")))
-    used_pages = pages.join(latest_fetch.select("fetch_id"), "fetch_id", "left_semi")
-    searches = inputs.table(spark, data_dir, "landed_searches")
-    latest_search = (searches.withColumn("source", F.lit("search"))
-                     .withColumn("category", F.lit(None).cast("string"))
-                     .withColumn("collection", F.lit(None).cast("string"))
-                     .withColumn("task_key", task_key())
-                     .join(gaps, "task_key", "left_semi")
-                     .groupBy("task_key").agg(F.max_by("search_id", F.struct("fetched_at", "search_id"))
-                                              .alias("search_id")))
-    used_searches = searches.join(latest_search.select("search_id"), "search_id", "left_semi")
+    used_pages, used_searches = ops.latest_fetches(
+        inputs.table(spark, data_dir, "landed_pages"), inputs.table(spark, data_dir, "landed_searches"),
+        open_targets(spark, data_dir))
     version = new_version()
     # Extract once; the sightings batch and the target outcomes both read the stored rows.
     chart_rows = store(ops.extract_chart_signals(used_pages, limit), "discovery_run/chart_rows", version)
@@ -200,12 +183,12 @@ def detail_ingest(spark: SparkSession, data_dir: str, min_installs: int = 100_00
     version = new_version()
     admission = store(ops.admit_by_installs(raw, min_installs), "detail_ingest/admission", version)
     # Parse every payload once; listings and country measures both read the stored rows.
-    parsed = store(ops.normalize_payloads(raw, keep_description=True), "detail_ingest/normalized", version)
+    parsed = store(ops.normalize_payloads(raw, whole=True), "detail_ingest/normalized", version)
     listings = store(ops.upsert_listings(inputs.table(spark, data_dir, "store_listings"),
                                          ops.listing_batch(raw, admission, parsed)),
                      "detail_ingest/store_listings", version)
     stats = inputs.table(spark, data_dir, "country_stats")
-    store(ops.append_country_stats(stats, ops.country_batch(raw, admission, parsed.drop("description")),
+    store(ops.append_country_stats(stats, ops.country_batch(raw, admission, parsed),
                                    _max_id(stats, "id")),
           "detail_ingest/country_stats", version)
     store(ops.apply_status_updates(inputs.table(spark, data_dir, "crawl_queue"), admission),

@@ -19,7 +19,7 @@ ARCHIVE = "archive"
 SNAPSHOT = "snapshot"
 
 # A plain decimal number such as '5000' or '5000.0'; '1,000+' and '' are not.
-_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]*)?$"
+_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]*)?\z"
 
 
 def _typed_null(name: str) -> Column:

@@ -119,6 +119,16 @@ def materialize(df: DataFrame, path: str, refresh: bool = False) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/version={label}")
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """Identifies the files that scans read: another text once a file is added, gone or written anew."""
+    parts = []
+    for table in tables:
+        file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+        files = table.select(F.xxhash64(*file).alias("file")).distinct()
+        parts.append("-".join(str(v or 0) for v in files.agg(F.count("*"), F.bit_xor("file")).first()))
+    return "_".join(parts)
+
+
 def checkpoint_path(spark: SparkSession, name: str) -> str:
     """A new checkpoint folder for a run of ``name`` (for example a stream)."""
     return f"{checkpoint_root(spark)}/storelens/{name}/{new_version()}"

@@ -8,7 +8,7 @@ import pytest
 
 from storelens.plans.weekly import collection_states, weekly_collection
 from storelens.sources import states
-from storelens.sources.schemas import TABLES
+from tests.small import write_tables
 
 FIRST, SECOND = dt.datetime(2026, 1, 6), dt.datetime(2026, 1, 13)
 CHART = {"country": "us", "category": "TOOLS", "collection": "topselling_free"}
@@ -33,11 +33,8 @@ LANDED = {
 
 @pytest.fixture(scope="module")
 def data_dir(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in (*LANDED, "sightings", "crawl_queue", "task_attempts", "store_listings", "country_stats"):
-        rows = [tuple(row.get(f.name) for f in TABLES[name].fields) for row in LANDED.get(name, [])]
-        spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder
+    empty = {name: [] for name in ("sightings", "crawl_queue", "task_attempts", "store_listings", "country_stats")}
+    return write_tables(spark, LANDED | empty)
 
 
 def state_of(found):

@@ -22,8 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open table ``name`` as a file stream (new files become micro-batches)."""
+    """Open table ``name`` as a file stream (new files become micro-batches).
+
+    The table may be a folder or a single file. Spark streams a single file only if a
+    pattern finds it, so the last letter of the name is written as one.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_location(data_dir, name))
+    location = table_location(data_dir, name)
+    return reader.parquet(f"{location[:-1]}[{location[-1]}]")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType, StringType
 
-from storelens.operators.ingest import dedupe_signals
+from storelens.operators.ingest import with_signal_key
 from storelens.session import checkpoint_path, new_version, output_root
 from storelens.sources.schemas import SIGHTINGS
 from storelens.streaming.batches import read_batches, write_batch
@@ -19,36 +19,32 @@ COUNTS_SCHEMA = StructType([StructField("app_id", StringType()), StructField("si
                             StructField("last_seen", TimestampType())])
 
 
-def _signal_columns() -> list[str]:
-    return [f.name for f in SIGNAL_SCHEMA.fields]
+def first_signals(sightings: DataFrame) -> DataFrame:
+    """Each signal key of a stream once, in the micro-batch that first has it.
 
-
-def admit_signals_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Admit the batch's signals whose key no earlier batch admitted.
-
-    Within the batch the earliest discovered_at, then smallest sighting_id,
-    supplies the row. Keys admitted by earlier batches are never re-admitted,
-    however late their rows arrive.
+    The state store keeps a row per key: its signal, and the times of the first and
+    the latest micro-batch with it. An update where these differ is a repeat. Within
+    a micro-batch the earliest discovered_at, then smallest sighting_id, supplies
+    the signal; later ones never replace it, however late they arrive.
     """
-    spark = batch.sparkSession
-    fresh = dedupe_signals(batch)
-    prior = read_batches(spark, root, "admitted", SIGNAL_SCHEMA, before=batch_id).select("signal_key")
-    admitted = fresh.join(prior, "signal_key", "left_anti").select(*_signal_columns())
-    write_batch(admitted, root, "admitted", batch_id)
+    arrived = with_signal_key(sightings).withColumn("_batch", F.current_timestamp())
+    signal = F.struct(*SIGHTINGS.names)
+    seen = arrived.groupBy("signal_key").agg(
+        F.min_by(signal, F.struct("_batch", "discovered_at", "sighting_id")).alias("_signal"),
+        F.min("_batch").alias("_first"), F.max("_batch").alias("_last"))
+    return seen.where("_first = _last").select("signal_key", "_signal.*")
 
 
 def admitted_signals(spark: SparkSession, root: str) -> DataFrame:
-    """Final admitted signals: one row per key, from the earliest batch that admitted it."""
-    rows = read_batches(spark, root, "admitted", SIGNAL_SCHEMA)
-    won = rows.groupBy("signal_key").agg(F.min_by(F.struct(*_signal_columns()), "batch_id").alias("_w"))
-    return won.select(*[F.col(f"_w.{c}").alias(c) for c in _signal_columns()])
+    """The signals admitted so far, one row per key."""
+    return read_batches(spark, root, "admitted", SIGNAL_SCHEMA).select(*SIGNAL_SCHEMA.names)
 
 
 def start_signals_stream(sightings: DataFrame, root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start signal admission over a stream of sightings (``foreachBatch``)."""
-    writer = (sightings.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: admit_signals_batch(df, bid, root)))
+    """Start signal admission over a stream of sightings."""
+    writer = (first_signals(sightings).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: write_batch(df, root, "admitted", bid)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -8,10 +8,11 @@ and in 20 or more about once in 50,000 pairs.
 
 Groups of copies never become all their pairs. Documents with equal shingle
 sets are one node. The nodes of a key are first linked to its most typical
-node. Only nodes of different groups are then compared with each other, by
-longer signatures inside bounded blocks, so that just the close pairs leave a
-task: the closest one of each node first, which joins most of what belongs
-together, then all that are left. Every link is confirmed on the full sets.
+node. Only nodes of different groups are then compared with each other, inside
+bounded blocks, by sketches that never take two sets for further apart than they
+are. So just the close pairs leave a task, and no link is lost: the closest one of
+each node first, which joins most of what belongs together, then all that are left.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from storelens.llm.texts import LOWER, bounded, mixed, rolled, slices, text_byte
 from storelens.session import cut_lineage
 
 VALUES, CHUNK = 40, 4
-#: Values of the longer signatures, a byte each.
-LONG = 512
+#: Bytes of the smallest sketch.
+SKETCH = 512
 #: Nodes of a key that one task compares with each other.
 BLOCK = 4096
 
@@ -108,16 +109,31 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def with_long_signatures(texts: DataFrame, size: int) -> DataFrame:
-    """Adds n_shingles and the long signature to rows of doc_id and text."""
+def sketch(hashes: np.ndarray) -> bytes:
+    """One bit per group of hash values: whether the set has an odd number of them.
+
+    Every shingle that only one of two sets has changes one bit, so sketches differ
+    in no more bits than the sets do in shingles. Large sets get longer sketches.
+    """
+    bits = max(8 * SKETCH, 1 << len(hashes).bit_length())
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(sketch: bytes, size: int = SKETCH) -> np.ndarray:
+    """The sketch that the same set would have with ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8))
+
+
+def with_sketches(texts: DataFrame, size: int) -> DataFrame:
+    """Adds n_shingles and the sketch to rows of doc_id and text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [shingles(t, size) for t in text_bytes(batch.column(1))]
-            long = [(signature(s, LONG) >> np.uint64(56)).astype(np.uint8).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(s) for s in sets], pa.int64()), pa.array(long, pa.binary())], ["doc_id", "text", "n", "long"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(s) for s in sets], pa.int64()), pa.array(map(sketch, sets), pa.binary())], ["doc_id", "text", "n", "sketch"])
 
-    return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text string, n long, long binary")
+    return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text string, n long, sketch binary")
 
 
 def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> DataFrame:
@@ -126,20 +142,20 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
     With ``closest`` a node is paired only with the closest of the nodes before it.
     Otherwise a pair is compared at the first key that it shares, and nowhere else.
 
-    ``nodes`` has key, nodes (rows of the key), node, component, n, signature and long.
+    ``nodes`` has key, nodes (rows of the key), node, component, n, signature and sketch.
     A key with many nodes is split into blocks, and each pair of blocks is
     compared by itself.
     """
-    apart = 1 - percent / 100
-    # At this distance, 4.7 standard deviations out, about one similar pair in a million is missed.
-    furthest = apart * LONG + 4.7 * (apart * (1 - apart) * LONG) ** 0.5
+    def close_enough(one: bytes, other: bytes, both: int) -> bool:
+        size = min(len(one), len(other))
+        return size == SKETCH or (100 + percent) * int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum()) <= (100 - percent) * both
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         found: list[tuple] = []
         for (key, low, high), group in groupby(rows, key=lambda row: row[:3]):
-            _, _, _, block, node, component, n, short, long = zip(*group)
-            values = np.frombuffer(b"".join(long), np.uint8).reshape(-1, LONG)
+            _, _, _, block, node, component, n, short, sketches = zip(*group)
+            values = np.stack([folded(own) for own in sketches])
             signatures = np.frombuffer(b"".join(short), "<u2").reshape(-1, VALUES)
             block, component, n = np.array(block), np.unique(component, return_inverse=True)[1], np.array(n)
             for k in range(1, len(node)):
@@ -148,9 +164,13 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
                 at = np.flatnonzero(near)
                 if not closest:
                     at = at[first_key(signatures[k], signatures[at]) == key[0]]
-                distance = np.count_nonzero(values[at] != values[k], axis=1)
-                limit = min(furthest, distance.min(initial=LONG)) if closest else furthest
-                at = at[distance <= limit][: 1 if closest else None]
+                distance = np.bitwise_count(values[at] ^ values[k]).sum(1, dtype=np.int64)
+                # How many shingles two sets of these sizes may differ in.
+                possible = (100 + percent) * distance <= (100 - percent) * (n[at] + n[k])
+                at, distance = at[possible], distance[possible]
+                if closest:
+                    at = at[np.argsort(distance, kind="stable")[:1]]
+                at = [i for i in at if close_enough(sketches[i], sketches[k], int(n[i] + n[k]))]
                 found += [(max(node[k], node[i]), min(node[k], node[i])) for i in at]
             if len(found) > 10_000:
                 yield _pairs(found, node_type)
@@ -160,7 +180,7 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
 
     blocks = F.ceil(F.col("nodes") / BLOCK).cast("int")
     cells = nodes.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    cells = cells.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "n", "signature", "long")
+    cells = cells.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "n", "signature", "sketch")
     kind, node_type = nodes.schema["node"].dataType.simpleString(), to_arrow_type(nodes.schema["node"].dataType)
     dealt = cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
     return dealt.mapInArrow(compare, f"a {kind}, b {kind}").distinct()
@@ -190,7 +210,7 @@ def near_copies(documents: DataFrame, *, size: int = 5, percent: int = 80) -> Da
     members = cut_lineage(_shared_keys(nodes))
     candidates = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(
         bounded(members.select(F.col("node").alias("doc_id")).distinct()), "doc_id", "left_semi")
-    described = cut_lineage(with_long_signatures(candidates, size))
+    described = cut_lineage(with_sketches(candidates, size))
     texts = described.select("doc_id", "text")
 
     central = members.groupBy("key").agg(F.max_by("node", F.struct("popularity", "node")).alias("centre"))
@@ -202,8 +222,8 @@ def near_copies(documents: DataFrame, *, size: int = 5, percent: int = 80) -> Da
     for closest in (True, False):
         grouped = members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("nodes")).where("low < high")
-        apart = grouped.join(split, "key").join(described.select(F.col("doc_id").alias("node"), "n", "long"), "node").join(nodes.select("node", "signature"), "node")
-        pairs = close_pairs(apart.select("key", "nodes", "node", "component", "n", "signature", "long"), percent, closest=closest)
+        apart = grouped.join(split, "key").join(described.select(F.col("doc_id").alias("node"), "n", "sketch"), "node").join(nodes.select("node", "signature"), "node")
+        pairs = close_pairs(apart.select("key", "nodes", "node", "component", "n", "signature", "sketch"), percent, closest=closest)
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         links = cut_lineage(links.unionAll(similar(pairs, texts, size, percent)))
         tried = tried.unionAll(pairs)

@@ -7,7 +7,7 @@ that share one travel there as one packed string.
 
 Most text is unique. A first pass therefore sends only the minimisers, and
 strings travel just for those that occur in several documents. The windows of
-a minimiser with very many strings travel one by one, as digests, so that no
+a minimiser with very many of them travel one by one, as digests, so that no
 bucket grows with the corpus. Exact copies of a text are found by its hash
 and take no part in this.
 """
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from xxhash import xxh3_128_digest
 
-from storelens.llm.texts import bounded, rolled, slices, text_bytes, word_hashes
+from storelens.llm.texts import bounded, rolled, slices, text_bytes, unused_name, word_hashes
 from storelens.session import cut_lineage
 
 #: Words in the runs that minimisers are chosen from.
 MINIMISER = 8
-#: Strings that a bucket takes; the windows of larger ones travel alone.
-BUCKET = 2000
+#: Windows that a bucket takes; those of larger ones travel alone.
+BUCKET = 50_000
 KEY = ["doc_id", "version"]
 
 
@@ -148,14 +148,16 @@ def repeated_windows(documents: DataFrame, window: int = 50) -> DataFrame:
     Only documents with such windows, and exact copies, have a row.
     """
     rows = _versions(documents.select("doc_id", "text")).where("doc_id IS NOT NULL AND text IS NOT NULL").select(*KEY, "text")
-    copied = rows.groupBy("version").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = cut_lineage(rows.select(*KEY).join(copied, "version").where("doc_id > first").select(*KEY).distinct())
+    # Texts count as equal by 128 bits, since copies lose all their words.
+    hashed, text = rows.select(*KEY, F.xxhash64(F.lit(1), "text").alias("second")), ["version", "second"]
+    copied = hashed.groupBy(*text).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = cut_lineage(hashed.join(copied, text).where("doc_id > first").select(*KEY).distinct())
     rows = rows.join(bounded(copies), KEY, "left_anti")
 
     runs = cut_lineage(_runs(rows, window))
-    shared = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("strings")).where("low < high")
+    shared = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.sum("windows").alias("all_windows")).where("low < high")
     listed = cut_lineage(
-        runs.join(shared.select("minimiser", (F.col("strings") > BUCKET).alias("hot")), "minimiser")
+        runs.join(shared.select("minimiser", (F.col("all_windows") > BUCKET).alias("hot")), "minimiser")
         .groupBy(*KEY, "hot").agg(F.collect_set(F.struct("minimiser", "start", "windows")).alias("runs")))
     texts = rows.join(bounded(listed.select(*KEY).distinct()), KEY, "left_semi")
 
@@ -168,8 +170,8 @@ def repeated_windows(documents: DataFrame, window: int = 50) -> DataFrame:
     return later.unionAll(whole).groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
 
 
-def _versions(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("version", F.xxhash64("text"))
+def _versions(documents: DataFrame, name: str = "version") -> DataFrame:
+    return documents.withColumn(name, F.xxhash64("text"))
 
 
 def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
@@ -184,12 +186,12 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
     that lose words become their other words joined by one space, or empty;
     all others stay as they are. NULL texts and rows with a NULL doc_id
     neither lose words nor count as earlier. Rows that share a doc_id are no
-    repeats of each other. Columns ``n_removed`` and ``version`` of the input
-    are replaced and dropped.
+    repeats of each other. A column ``n_removed`` of the input is replaced.
     """
-    documents = documents.drop("n_removed", "version")
-    found = cut_lineage(repeated_windows(documents, window))
-    names = [c for c in documents.columns if c != "text"]
+    documents = documents.drop("n_removed")
+    version, runs, left = (unused_name(documents, name) for name in ("version", "runs", "left"))
+    found = cut_lineage(repeated_windows(documents, window)).withColumnsRenamed({"version": version, "runs": runs})
+    names, key = [c for c in documents.columns if c != "text"], ["doc_id", version]
 
     @F.pandas_udf("text string, n_removed long")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -204,7 +206,7 @@ def without_repeats(documents: DataFrame, *, window: int = 50) -> DataFrame:
             out.append((text if kept.all() else b" ".join(words[kept]).decode(), int(len(words) - kept.sum())))
         return pd.DataFrame(out, columns=["text", "n_removed"])
 
-    rows, keys = _versions(documents), bounded(found.select(*KEY))
-    same = rows.join(keys, KEY, "left_anti").select(*names, "text", F.lit(0).cast("long").alias("n_removed"))
-    changed = rows.join(keys, KEY, "left_semi").join(found, KEY).select(*names, cut("text", "runs").alias("cut"))
-    return same.unionAll(changed.select(*names, "cut.text", "cut.n_removed")).select(*documents.columns, "n_removed")
+    rows, keys = _versions(documents, version), bounded(found.select(*key))
+    same = rows.join(keys, key, "left_anti").select(*names, "text", F.lit(0).cast("long").alias("n_removed"))
+    changed = rows.join(keys, key, "left_semi").join(found, key).select(*names, cut("text", runs).alias(left))
+    return same.unionAll(changed.select(*names, f"{left}.text", f"{left}.n_removed")).select(*documents.columns, "n_removed")

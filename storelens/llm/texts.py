@@ -61,6 +61,12 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as make it differ from every column of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def bounded(keys: DataFrame, most: int = 2_000_000) -> DataFrame:

@@ -43,5 +43,14 @@ def test_same_as_brute_force_for_small_and_hot_buckets(spark, monkeypatch):
         assert order((r.doc_id, r.text, r.n_removed) for r in got.collect()) == order(brute_force(documents, 12))
 
 
+def test_long_texts_and_columns_with_clashing_names(spark):
+    texts = ["a " * 30_000 + "b", "c " + "a " * 30_000, "x y z"]
+    docs = spark.createDataFrame([(k, t, k, "r", "c", "l") for k, t in enumerate(texts)], "doc_id long, text string, version long, runs string, cut string, `left` string")
+    got = without_repeats(docs)
+    assert got.columns == [*docs.columns, "n_removed"]
+    assert [tuple(r) for r in got.orderBy("doc_id").collect()] == [
+        (0, texts[0], 0, "r", "c", "l", 0), (1, "c", 1, "r", "c", "l", 30_000), (2, "x y z", 2, "r", "c", "l", 0)]
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -2,6 +2,9 @@
 
 ``run`` applies the stages in order. Each takes the documents that the stage
 before it kept, writes its own as Parquet, and the next one reads them back.
+
+Documents with a NULL or empty text pass every stage and end as a piece with the
+end mark alone. Every stage keeps rows without a doc_id, and all further columns.
 """
 
 from __future__ import annotations
@@ -34,10 +37,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 50 or more words that an earlier one holds."""
+    """Documents without the passages of 50 or more words that an earlier one holds.
+
+    ``n_chars``, if there is such a column, is kept up to date. Exact copies stay as
+    empty texts; the stage before has left none.
+    """
     kept = without_repeats(docs)
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return kept.withColumn("n_chars", length).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

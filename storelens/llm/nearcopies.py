@@ -32,7 +32,7 @@ from storelens.session import cut_lineage
 
 VALUES, CHUNK = 40, 4
 #: Bytes of the smallest sketch.
-SKETCH = 512
+SKETCH = 128
 #: Nodes of a key that one task compares with each other.
 BLOCK = 4096
 
@@ -115,7 +115,7 @@ def sketch(hashes: np.ndarray) -> bytes:
     Every shingle that only one of two sets has changes one bit, so sketches differ
     in no more bits than the sets do in shingles. Large sets get longer sketches.
     """
-    bits = max(8 * SKETCH, 1 << len(hashes).bit_length())
+    bits = max(8 * SKETCH, 4 << len(hashes).bit_length())
     odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -146,6 +146,7 @@ def close_pairs(nodes: DataFrame, percent: int, *, closest: bool = False) -> Dat
     A key with many nodes is split into blocks, and each pair of blocks is
     compared by itself.
     """
+
     def close_enough(one: bytes, other: bytes, both: int) -> bool:
         size = min(len(one), len(other))
         return size == SKETCH or (100 + percent) * int(np.bitwise_count(folded(one, size) ^ folded(other, size)).sum()) <= (100 - percent) * both

@@ -138,7 +138,7 @@ def test_refresh_keeps_frozen_columns(spark):
                                      "scraped_at": dt.datetime(2026, 1, 1)}], STORE_LISTINGS)
     batch = ingest.normalize_payloads(spark.createDataFrame(
         [("com.a.b", "us", '{"title": "New", "genre": "Games", "minInstalls": 200000}', None,
-          dt.datetime(2026, 1, 9), 5)], DETAIL_PAYLOADS), keep_description=True)
+          dt.datetime(2026, 1, 9), 5)], DETAIL_PAYLOADS), whole=True)
     row = ingest.upsert_listings(stored, batch).first()
     assert (row.title, row.genre, row.min_installs) == ("New", "Tools", 200000)
 

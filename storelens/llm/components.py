@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from storelens.session import cut_lineage
 
+#: Edges up to which minima are broadcast, and edges that one task writes.
+BROADCAST, TASK = 1_000_000, 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node for every node of ``links`` (a, b): columns node, component.
@@ -20,13 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = cut_lineage(_oriented(links))
     state = _state(edges)
     while True:
+        small = state[0] <= BROADCAST  # no round has more edges than the one before
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        larger = both.join(least, "a").where("b > a").select("b", F.least("a", "least").alias("least"))
+        larger = both.join(F.broadcast(least) if small else least, "a").where("b > a").select("b", F.least("a", "least").alias("least"))
         edges = _oriented(larger.toDF("a", "b"))
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = edges.join(least, "a").select("b", "least").unionAll(least)
-        edges = cut_lineage(_oriented(smaller.toDF("a", "b")))
+        smaller = edges.join(F.broadcast(least) if small else least, "a").select("b", "least").unionAll(least)
+        edges = cut_lineage(_oriented(smaller.toDF("a", "b")).coalesce(1 + state[0] // TASK))
         if (after := _state(edges)) == state:
             return edges.toDF("node", "component").unionAll(edges.select("b", "b").distinct())
         state = after

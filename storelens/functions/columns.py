@@ -177,3 +177,8 @@ def rank_by(*order: Column, partition: Sequence[str] = ()) -> Column:
 def utc_date(time: str | Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
+def folded(text: str | Column) -> Column:
+    """Text in lower case without white space at its ends, Unicode included; NULL if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(text, r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+\z", "")), F.lit(""))

@@ -209,6 +209,27 @@ def merge_discovery_counts(queue: DataFrame, sightings: DataFrame) -> DataFrame:
         F.when(known, F.col("last_error")).alias("last_error"))
 
 
+def repair_queue(queue: DataFrame, sightings: DataFrame, listings: DataFrame, stats: DataFrame) -> DataFrame:
+    """The queue in line with what has been seen and stored, and how each row was repaired.
+
+    Apps with sightings alone are ``added``. Done apps without a stored listing are
+    ``reopened``; pending ones that have a listing and country measures are
+    ``closed``. All others keep their row and get ``none``.
+    """
+    lost = sightings.join(queue, "app_id", "left_anti")
+    rows = merge_discovery_counts(queue, lost).join(queue.select("app_id", F.lit(True).alias("_queued")), "app_id", "left")
+    stored = listings.select("app_id", F.coalesce("min_installs", F.lit(0)).alias("_installs"), F.col("scraped_at").alias("_stored_at"), F.lit(True).alias("_stored"))
+    measured = stats.select("app_id", F.lit(True).alias("_measured")).distinct()
+    rows = rows.join(stored, "app_id", "left").join(measured, "app_id", "left")
+    reopened = (F.col("status") == "done") & F.col("_stored").isNull()
+    closed = (F.col("status") == "pending") & F.col("_stored").isNotNull() & F.col("_measured").isNotNull()
+    new = {"status": F.when(reopened, "pending").otherwise("done"), "min_installs": F.when(closed, F.col("_installs")),
+           "processed_at": F.when(closed, F.col("_stored_at")), "last_error": F.lit(None)}
+    repair = F.when(F.col("_queued").isNull(), "added").when(reopened, "reopened").when(closed, "closed").otherwise("none")
+    return rows.select(*[F.when(reopened | closed, new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in CRAWL_QUEUE_COLUMNS],
+                       repair.alias("repair"))
+
+
 def latest_task_outcomes(attempts: DataFrame) -> DataFrame:
     """Latest outcome per crawl target (latest completed_at, then larger attempt id)."""
     keyed = attempts.withColumn("task_key", task_key())

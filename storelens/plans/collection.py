@@ -9,10 +9,12 @@ state again and applies no outcome twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import task_key
 from storelens.operators import ingest as ops
+from storelens.operators.coverage import greedy_cover
 from storelens.plans import inputs
 from storelens.session import new_version, store
 from storelens.sources.schemas import TASK_ATTEMPTS
@@ -55,6 +57,17 @@ def keyword_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.expand_keywords(inputs.table(spark, data_dir, "search_terms"))
 
 
+def crawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl targets in the order that finds the most apps soonest; targets that add none are left out."""
+    found = inputs.table(spark, data_dir, "sightings").select(task_key().alias("task_key"), "app_id").distinct()
+    sizes = found.groupBy("task_key").agg(F.count(F.lit(1)).alias("found_apps"))
+    # One row per crawl target from here on, so a single window can order them.
+    order = Window.orderBy(F.desc("gain"), "task_key")
+    return greedy_cover(found, "task_key", "app_id").join(sizes, "task_key").select(
+        F.row_number().over(order).alias("step"), "task_key", "found_apps", F.col("gain").alias("new_apps"),
+        (F.sum("gain").over(order) / F.sum("gain").over(Window.partitionBy())).alias("covered_share"))
+
+
 def open_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected crawl targets whose latest outcome is missing or not successful."""
     grid = ops.coverage_grid(ops.expand_keywords(inputs.table(spark, data_dir, "search_terms")))

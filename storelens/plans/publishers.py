@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import band, log10p1, pearson
+from storelens.functions.columns import band, folded, log10p1, pearson
 from storelens.functions.publishers import is_major
 from storelens.operators import distributions as dist
 from storelens.operators import publishers as ops
+from storelens.operators.components import connected_components
 from storelens.operators.ingest import ordered_positions
 from storelens.plans import inputs
 
@@ -160,3 +161,23 @@ def portfolio_size_histogram(spark: SparkSession, data_dir: str, bins: int = 50)
     """Equal-width histogram of log portfolio sizes of archive developers."""
     dev = portfolios(spark, data_dir).where((F.col("snapshot") == "archive") & (F.col("scope") == "all"))
     return dist.equal_width_histogram(dev, F.log10(F.col("app_count").cast("double")), bins)
+
+
+def publisher_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developer accounts with the group of accounts that shared contacts join into one publisher.
+
+    Two accounts are linked if apps of theirs have the same email or the same website.
+    """
+    listings = inputs.table(spark, data_dir, "store_listings").where(folded("developer_id").isNotNull())
+    accounts = listings.groupBy("developer_id").agg(
+        F.count(F.lit(1)).alias("apps"), F.sum(F.coalesce("min_installs", F.lit(0))).alias("installs"))
+    named = [F.struct(F.lit(c).alias("kind"), folded(c).alias("contact")) for c in ("developer_email", "developer_website")]
+    contacts = listings.select("developer_id", F.inline(F.array(*named))).where("contact IS NOT NULL").distinct()
+    # Each account of a contact is linked to the contact's first one, not to all others.
+    first = contacts.groupBy("kind", "contact").agg(F.min("developer_id").alias("b"))
+    links = contacts.join(first, ["kind", "contact"]).select(F.col("developer_id").alias("a"), "b")
+    grouped = accounts.join(connected_components(links).withColumnRenamed("node", "developer_id"), "developer_id", "left").select(
+        "developer_id", F.coalesce("component", "developer_id").alias("group_id"), "apps", "installs")
+    totals = grouped.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_accounts"), F.sum("apps").alias("group_apps"), F.sum("installs").alias("group_installs"))
+    return grouped.join(totals, "group_id").select("developer_id", "group_id", "group_accounts", "group_apps", "group_installs")

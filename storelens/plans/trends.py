@@ -1,10 +1,11 @@
-"""What moves: chart ranks by week, ratings gained by genre and country, developers who come and go."""
+"""What moves: chart ranks by week, ratings gained in charts and genres, developers who come and go."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import folded, utc_date
 from storelens.plans import inputs
 
 CHART = ["country", "category", "collection"]
@@ -50,10 +51,31 @@ def genre_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.median("daily_gain").alias("median_daily_gain"), F.avg((F.col("daily_gain") > 0).cast("double")).alias("growing_share"))
 
 
-def _name(developer: str) -> Column:
-    """Developer name without white space at its ends, in lower case; NULL if nothing is left."""
-    trimmed = F.regexp_replace(developer, r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+\z", "")
-    return F.nullif(F.lower(trimmed), F.lit(""))
+def chart_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether apps gain ratings faster while a country's charts show them than at other times.
+
+    Two successive measured days of an app in a country form a span, charted if the
+    app was in a chart there after its first day and up to its last. Only apps with
+    both kinds of span count; each compares its own mean daily gains.
+    """
+    measured = inputs.table(spark, data_dir, "country_stats").where(F.col("ratings").isNotNull()).groupBy(
+        "app_id", "country", F.col("scrape_date").alias("day")).agg(F.max_by("ratings", F.struct("scraped_at", "id")).alias("ratings"))
+    charted = inputs.table(spark, data_dir, "sightings").where("source = 'chart_page'").select(
+        "app_id", "country", utc_date("discovered_at").alias("day"), F.lit(None).cast("bigint").alias("ratings")).distinct()
+    # Chart days and measured days on one time line, so that no span has to be joined with the days inside it.
+    # An app has at most two rows a day in a country.
+    line = Window.partitionBy("app_id", "country", F.col("ratings").isNotNull()).orderBy("day")
+    until_now = Window.partitionBy("app_id", "country").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days = measured.unionAll(charted).withColumn(
+        "chart_day", F.max(F.when(F.col("ratings").isNull(), F.col("day"))).over(until_now)).withColumn(
+        "before", F.lag(F.struct("day", "ratings")).over(line))
+    spans = days.where("ratings IS NOT NULL AND before IS NOT NULL").select(
+        "app_id", "country", F.coalesce(F.col("chart_day") > F.col("before.day"), F.lit(False)).alias("charted"),
+        ((F.col("ratings") - F.col("before.ratings")) / F.date_diff("day", "before.day")).alias("daily_gain"))
+    gain = lambda kind: F.avg(F.when(kind, F.col("daily_gain")))
+    apps = spans.groupBy("app_id", "country").agg((gain(F.col("charted")) - gain(~F.col("charted"))).alias("uplift")).where("uplift IS NOT NULL")
+    return apps.groupBy("country").agg(
+        F.count(F.lit(1)).alias("apps"), F.median("uplift").alias("median_uplift"), F.avg((F.col("uplift") > 0).cast("double")).alias("faster_share"))
 
 
 def developer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +84,7 @@ def developer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     A developer is a name. One that only changed its genre is neither lost nor new.
     """
     both = [inputs.table(spark, data_dir, table).select(
-        _name("developer").alias("name"), "genre", F.lit(table == "archive_listings").alias("archived"))
+        folded("developer").alias("name"), "genre", F.lit(table == "archive_listings").alias("archived"))
         for table in ("archive_listings", "store_listings")]
     active = both[0].unionAll(both[1]).where("name IS NOT NULL").groupBy("name", "genre").agg(
         F.max("archived").alias("before"), F.max(~F.col("archived")).alias("now"))

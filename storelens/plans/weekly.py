@@ -1,4 +1,4 @@
-"""Collection over several weeks: every run goes on from the state that the run before left."""
+"""Collection over several weeks: every run, repairs included, goes on from the state that the run before left."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import ingest as ops
 from storelens.plans import inputs
-from storelens.session import table_path
+from storelens.session import new_version, table_path
 from storelens.sources.states import Run, TableStates
 
 LANDED = ("landed_pages", "landed_searches", "detail_payloads")
@@ -91,3 +91,27 @@ def weekly_collection(spark: SparkSession, data_dir: str, folder: str | None = N
         _ingest(run, payloads.where(landed), _discover(run, pages, searches, terms, landed), min_installs)
         run.complete()
     return states.table("crawl_queue")
+
+
+def collection_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The app queue after bringing it in line with sightings, stored listings and country measures.
+
+    For use after interrupted runs. ``repair`` says what happened to each row. The
+    repaired queue becomes the newest state in ``folder`` (by default a new one), from
+    which the next weekly run starts. Country measures of apps without a stored
+    listing move to a table of their own beside it. A second repair changes nothing.
+    """
+    states = collection_states(spark, data_dir, folder or table_path(spark, "collection_repair"))
+    queue, sightings, listings, stats = (states.table(name) for name in ("crawl_queue", "sightings", "store_listings", "country_stats"))
+    # Sorts after the last weekly run and before the next.
+    run = states.open_run(f"{max(states.runs, default='')[:10]}-repair-{new_version()}")
+    repaired = run.write("queue_repairs", ops.repair_queue(queue, sightings, listings, stats))
+    run.write("crawl_queue", repaired)
+    orphans = run.write("country_stats_without_listing", stats.join(listings, "app_id", "left_anti"))
+    if orphans.isEmpty():
+        run.keep("country_stats")
+    else:
+        run.replace("country_stats", stats.join(listings, "app_id", "left_semi"))
+    run.keep("sightings", "store_listings", "task_outcomes")
+    run.complete()
+    return repaired

@@ -19,15 +19,14 @@ def greedy_cover(members: DataFrame, group: str, member: str) -> DataFrame:
     touches them; each round takes all such groups.
     """
     left = cut_lineage(members.select(group, member).where(F.col(group).isNotNull() & F.col(member).isNotNull()).distinct())
-    taken = []
+    taken = left.limit(0)
     while not left.isEmpty():
         gains = left.groupBy(group).agg((-F.count(F.lit(1))).alias("loss"))
         best = left.join(gains, group).groupBy(member).agg(F.min(F.struct("loss", group)).alias("best"))
         first = best.groupBy("best").agg(F.count(F.lit(1)).alias("members")).where("members = -best.loss").select("best")
-        covered = cut_lineage(best.join(first, "best").select(member, F.col(f"best.{group}").alias(group)))
-        taken.append(covered)
-        left = cut_lineage(left.join(covered.select(member), member, "left_anti"))
-    rows = members.select(group, member).limit(0)
-    for covered in taken:
-        rows = rows.unionByName(covered)
-    return rows.groupBy(group).agg(F.count(F.lit(1)).alias("gain"))
+        covered = best.join(first, "best").select(member, F.col(f"best.{group}").alias("taker"))
+        # One write for both: what is covered now, and what is left.
+        found = cut_lineage(left.join(covered, member, "left"))
+        taken = taken.unionByName(found.where(F.col(group) == F.col("taker")).select(group, member))
+        left = found.where("taker IS NULL").select(group, member)
+    return taken.groupBy(group).agg(F.count(F.lit(1)).alias("gain"))

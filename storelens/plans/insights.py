@@ -1,4 +1,4 @@
-"""Correlation, trend and outlier jobs over the archive."""
+"""Correlation, trend, outlier and success-chance jobs over the archive."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import log10p1, pearson
+from storelens.operators.estimates import fine_band, with_chance
 from storelens.plans import inputs
 
 
@@ -103,3 +104,20 @@ def success_profile(spark: SparkSession, data_dir: str, installs: int = 10_000_0
         F.median("reviews").alias("median_reviews"),
         F.median(F.lit(as_of_year) - F.col("released_year")).alias("median_age"),
         F.median("n_screenshots").alias("median_screenshots"))
+
+
+def success_model(spark: SparkSession, data_dir: str, installs: int = 1_000_000) -> DataFrame:
+    """Each archive app's chance of ``installs`` or more, from what its developer decides.
+
+    The chance is the share of comparable apps of other developers that got there.
+    """
+    bands = {"price": fine_band("price"), "n_screenshots": fine_band("n_screenshots")}
+    features = ["genre", "price", "free", "contains_ads", "offers_iap", "n_screenshots", "released_year"]
+    known = inputs.archive(spark, data_dir).where("min_installs IS NOT NULL")
+    # Of several rows of an app, the one with the most installs.
+    apps = known.groupBy("app_id").agg(F.max(F.struct(
+        "min_installs", "developer_id", *(bands.get(c, F.col(c)).alias(c) for c in features))).alias("app")).select("app_id", "app.*")
+    rows = apps.withColumn("reached", F.col("min_installs") >= installs)
+    # An app without a developer is its own.
+    developer = F.struct(F.col("developer_id"), F.when(F.col("developer_id").isNull(), F.col("app_id")))
+    return with_chance(rows, "reached", developer, features).select("app_id", "reached", "chance")

@@ -4,9 +4,9 @@ Rank-based measures (Gini, Lorenz, top 1 percent) normally need one global
 sort of the developer totals. Here they run on a frequency table of
 distinct totals with, for each distinct value, the count and sum of smaller
 values. Those offsets come from a two-level prefix sum: distinct values are
-cut into at most ``buckets`` value ranges at approximate quantiles, prefix
-sums run over the bucket totals (a few thousand rows per group), and a
-running window runs only within each bucket. No task sees more than one
+range-partitioned into buckets and written once to the session's checkpoint
+folder, prefix sums run over the bucket totals, and a running window runs
+only within each bucket. No task sees more than one
 bucket of values, however many developers there are.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.catalog import with_scopes
+from storelens.session import cut_lineage
 
 PORTFOLIO_KEYS = ["snapshot", "scope", "developer_id"]
 
@@ -29,34 +30,34 @@ def developer_portfolio(cat: DataFrame, patterns: Column) -> DataFrame:
     ``total_installs`` is NULL in the archive and 0 in the snapshot when every
     install value is NULL.
     """
-    rows = with_scopes(cat.where(F.col("developer_id").isNotNull()), patterns)
-    agg = rows.groupBy(*PORTFOLIO_KEYS).agg(
+    # The scope depends on the name alone, so rows are added up by name before names are matched.
+    names = cat.where(F.col("developer_id").isNotNull()).groupBy("snapshot", "developer_id", "developer").agg(
+        F.count(F.lit(1)).alias("_apps"), F.sum("min_installs").alias("_installs"),
+        F.sum("score").alias("_score"), F.count("score").alias("_scored"))
+    agg = with_scopes(names, patterns).groupBy(*PORTFOLIO_KEYS).agg(
         F.min("developer").alias("developer"),
-        F.count(F.lit(1)).alias("app_count"),
-        F.sum("min_installs").alias("total_installs"),
-        F.avg("score").alias("avg_score"))
+        F.sum("_apps").alias("app_count"),
+        F.sum("_installs").alias("total_installs"),
+        F.try_divide(F.sum("_score"), F.sum("_scored")).alias("avg_score"))
     total = F.when((F.col("snapshot") == "snapshot") & F.col("total_installs").isNull(), F.lit(0)) \
         .otherwise(F.col("total_installs")).cast("bigint")
     return agg.withColumn("total_installs", total)
 
 
-def value_offsets(df: DataFrame, value: str, by: Sequence[str], buckets: int = 1024,
-                  accuracy: int = 10_000) -> DataFrame:
+def value_offsets(df: DataFrame, value: str, by: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Frequency table of non-NULL ``value`` per group with rank offsets.
 
     Columns: *by, v, c (rows with value v), b (rows with a smaller value),
     s (sum of smaller values), n (group rows) and t (group sum).
 
-    The cut points only need to be monotone, not exact: an approximate cut
-    changes bucket sizes, never the offsets.
+    ``buckets`` is the number of value ranges, the session's shuffle partitions if
+    not given. It changes how the work is cut, never the offsets.
     """
     by = list(by)
     freq = (df.where(F.col(value).isNotNull())
               .groupBy(*by, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c")))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = freq.groupBy(*by).agg(F.percentile_approx("v", probs, accuracy).alias("_cuts"))
-    keyed = _attach(freq, cuts, by)
-    keyed = keyed.withColumn("_bucket", F.size(F.filter("_cuts", lambda x: x < F.col("v")))).drop("_cuts")
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = cut_lineage(freq.repartitionByRange(buckets, *by, "v")).withColumn("_bucket", F.spark_partition_id())
     keys = by + ["_bucket"]
     per_bucket = keyed.groupBy(*keys).agg(F.sum("c").alias("_bc"),
                                           F.sum(F.col("v") * F.col("c")).alias("_bs"))
@@ -78,13 +79,6 @@ def value_offsets(df: DataFrame, value: str, by: Sequence[str], buckets: int = 1
     return out
 
 
-def _attach(freq: DataFrame, cuts: DataFrame, by: list[str]) -> DataFrame:
-    """Join the per-group cut points (one row per group, so broadcast) to the frequency rows."""
-    if by:
-        return freq.join(F.broadcast(cuts), by)
-    return freq.withColumn("_g", F.lit(0)).join(F.broadcast(cuts.withColumn("_g", F.lit(0))), "_g").drop("_g")
-
-
 def gini(offsets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Gini of the values behind ``offsets``: (n + 1 - 2 sum of running sums / T) / n.
 

@@ -23,7 +23,7 @@ def country_name(code: str | Column) -> Column:
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.dedupe_signals(inputs.table(spark, data_dir, "sightings"))
+    return inputs.signals(spark, data_dir)
 
 
 def _search_signals(spark: SparkSession, data_dir: str) -> DataFrame:

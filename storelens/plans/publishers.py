@@ -18,8 +18,8 @@ GROUP = ["snapshot", "scope"]
 
 def portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Developer portfolios of both catalogs and both scopes."""
-    patterns = inputs.publisher_patterns(spark, data_dir)
-    return ops.developer_portfolio(inputs.catalog(spark, data_dir), patterns)
+    return inputs.ready_or(data_dir, "portfolios", lambda: ops.developer_portfolio(
+        inputs.catalog(spark, data_dir), inputs.publisher_patterns(spark, data_dir)))
 
 
 def developer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

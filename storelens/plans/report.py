@@ -1,23 +1,22 @@
 """The whole report job: conform both catalogs once, compute every mart, store each one.
 
-The conformed catalogs and the deduplicated signals are persisted (memory,
-spilling to disk) before the marts run. Spark matches the persisted plans
-by their canonical form, so every mart that conforms the same input reuses
-the persisted rows instead of rescanning and re-parsing the landed tables.
+The conformed catalogs, the distinct signals and the developer portfolios are
+stored before the marts run. Every mart reads just the columns it needs from
+these tables instead of parsing the landed tables again, and no catalog has to
+fit into memory.
 Each mart is written as its own stored table under one shared version.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.ingest import dedupe_signals
 from storelens.plans import (
     catalog, freshness, geo, inputs, insights, market, monetization, publishers, ratings,
 )
 from storelens.session import new_version, store
+from storelens.sources.conform import ARCHIVE, SNAPSHOT
 
 # Report and dashboard marts, in the order they are written.
 MARTS = {
@@ -95,21 +94,25 @@ MARTS = {
 }
 
 
+def _stored_inputs(spark: SparkSession, data_dir: str, version: str) -> dict[str, DataFrame]:
+    """Both conformed catalogs and the distinct signals, each written once."""
+    made = {"archive": inputs.archive(spark, data_dir), "snapshot": inputs.snapshot(spark, data_dir),
+            "signals": inputs.signals(spark, data_dir)}
+    kept = {name: store(df, f"report_inputs/{name}", version) for name, df in made.items()}
+    # As a constant, the source lets a mart of one catalog skip the files of the other.
+    return kept | {name: kept[name].withColumn("snapshot", F.lit(name)) for name in (ARCHIVE, SNAPSHOT)}
+
+
 def report_marts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every report mart as a stored table; return one row per mart (name, rows, path)."""
-    shared = [inputs.archive(spark, data_dir), inputs.snapshot(spark, data_dir),
-              inputs.catalog(spark, data_dir), dedupe_signals(inputs.table(spark, data_dir, "sightings"))]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
     version = new_version()
     written = []
-    try:
-        for name, job in MARTS.items():
-            stored = store(job(spark, data_dir), f"report/{name}", version)
-            written.append((name, stored.count(), stored.inputFiles()[0].rsplit("/", 1)[0]
-                            if stored.inputFiles() else ""))
-    finally:
-        for df in shared:
-            df.unpersist()
+    with inputs.ready(data_dir, **_stored_inputs(spark, data_dir, version)):
+        portfolios = store(publishers.portfolios(spark, data_dir), "report_inputs/portfolios", version)
+        with inputs.ready(data_dir, portfolios=portfolios):
+            for name, job in MARTS.items():
+                stored = store(job(spark, data_dir), f"report/{name}", version)
+                written.append((name, stored.count(), stored.inputFiles()[0].rsplit("/", 1)[0]
+                                if stored.inputFiles() else ""))
     return spark.createDataFrame(written, "mart string, row_count bigint, path string").withColumn(
         "version", F.lit(version))
